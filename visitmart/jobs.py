@@ -255,3 +255,62 @@ def conversions_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_region_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_region_traffic_anomalies(_mart(load_inputs(spark, folder)))
+
+
+# ------------------------------------------------------------- streaming
+
+
+def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.sources.tables import stream_visits
+
+    return stream_visits(spark, folder, file_glob="visits.parquet")
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_visits_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the visits of ``folder`` into a mart until caught up, then
+    read the mart back."""
+    from visitmart.schemas import STORED_MART_SCHEMA, MART_COLUMNS
+    from visitmart.streaming import visits_to_mart
+
+    inputs = load_inputs(spark, folder)
+    base = scratch_path(spark, "stream-mart")
+    q = visits_to_mart(
+        _stream_source(spark, folder), inputs.hosts, inputs.goals, inputs.rules, f"{base}/mart", f"{base}/checkpoint", available_now=True
+    )
+    _run_to_end(q)
+    return spark.read.schema(STORED_MART_SCHEMA).parquet(f"{base}/mart").select(*MART_COLUMNS)
+
+
+def stream_hourly_channel_visits(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.streaming import hourly_channel_visits
+
+    inputs = load_inputs(spark, folder)
+    base = scratch_path(spark, "stream-hourly")
+    _run_to_end(hourly_channel_visits(_stream_source(spark, folder), inputs.rules, f"{base}/counts", f"{base}/checkpoint", available_now=True))
+    return spark.read.schema("hour_start TIMESTAMP_NTZ, sources STRING, visits BIGINT").parquet(f"{base}/counts")
+
+
+def stream_dedupe_visits(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.schemas import VISITS_SCHEMA
+    from visitmart.streaming import dedupe_visits
+
+    base = scratch_path(spark, "stream-dedupe")
+    _run_to_end(dedupe_visits(_stream_source(spark, folder), f"{base}/visits", f"{base}/checkpoint", available_now=True))
+    return spark.read.schema(VISITS_SCHEMA).parquet(f"{base}/visits")
+
+
+def stream_daily_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.streaming import daily_counts_watermarked
+
+    inputs = load_inputs(spark, folder)
+    base = scratch_path(spark, "stream-daily")
+    _run_to_end(
+        daily_counts_watermarked(_stream_source(spark, folder), inputs.rules, f"{base}/counts", f"{base}/checkpoint", available_now=True)
+    )
+    return spark.read.schema("day DATE, sources STRING, visits BIGINT").parquet(f"{base}/counts")

@@ -36,16 +36,21 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHANNEL_RULES_SCHEMA).parquet(path)
 
 
-def stream_visits(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Visits as a stream of Parquet files arriving in ``path``.
-
-    Files are taken oldest first, so within a run the stream follows arrival
-    order; ``max_files_per_trigger`` bounds the size of each micro-batch.
+def stream_visits(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Visits as a stream of Parquet files arriving in ``folder``.
+
+    Files are taken oldest first, so the stream follows arrival order;
+    ``file_glob`` restricts the files read (e.g. one table in a folder of
+    several), and ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(VISITS_SCHEMA).option("latestFirst", "false")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def table_path(folder: str, name: str) -> str:
