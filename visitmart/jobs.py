@@ -314,3 +314,48 @@ def stream_daily_counts_watermarked(spark: SparkSession, folder: str) -> DataFra
         daily_counts_watermarked(_stream_source(spark, folder), inputs.rules, f"{base}/counts", f"{base}/checkpoint", available_now=True)
     )
     return spark.read.schema("day DATE, sources STRING, visits BIGINT").parquet(f"{base}/counts")
+
+
+# ------------------------------------------------------------- approximate, sampled, predictive
+
+
+def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.plans.approx import approx_distinct_clients as run
+
+    return run(load_inputs(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.plans.approx import approx_duration_quantiles as run
+
+    return run(load_inputs(spark, folder))
+
+
+def approx_top_utm_sources(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.plans.approx import approx_top_utm_sources as run
+
+    return run(load_inputs(spark, folder))
+
+
+def stratified_visit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    from visitmart.plans.approx import sample_visits
+
+    return sample_visits(load_inputs(spark, folder), fraction, seed)
+
+
+def conversion_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.plans.models import conversion_propensity
+
+    return conversion_propensity(load_inputs(spark, folder))
+
+
+def conversion_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.plans.models import conversion_forecast as run
+
+    return run(_mart(load_inputs(spark, folder)))
+
+
+def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    from visitmart.plans.attribution import markov_attribution
+
+    return markov_attribution(load_inputs(spark, folder))

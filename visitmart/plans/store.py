@@ -165,14 +165,19 @@ def build_mart_range(
     return create_mart_table(spark, mart_rows(visits, inputs.hosts, inputs.goals, inputs.rules), target)
 
 
+def _month_dir(target: str, month: int) -> str:
+    return f"{target.rstrip('/')}/{MONTH_COLUMN}={month}"
+
+
 def _overwrite_months(spark: SparkSession, rows: DataFrame, target: str, months: list[int]) -> None:
     """Replace the given months of ``target`` by ``rows`` (which hold only
     rows of those months). Months with rows are replaced by a dynamic
-    partition overwrite; a month left without rows is overwritten with an
-    empty result through a static partition, so it ends empty."""
+    partition overwrite; a month that existed and is left without rows is
+    overwritten with an empty result through a static partition, so it ends
+    empty."""
+    existed = [m for m in months if path_exists(spark, _month_dir(target, m))]
     _write(rows, target, "overwrite", dynamic=True)
-    present = set(stored_months(spark, target))
-    emptied = [m for m in months if m in present and not _has_rows(rows, m)]
+    emptied = [m for m in existed if not _has_rows(rows, m)]
     if not emptied:
         return
     view = f"visitmart_target_{uuid.uuid4().hex[:12]}"
