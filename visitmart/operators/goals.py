@@ -26,8 +26,9 @@ def explode_tracked_goals(
     """One row per tracked goal occurrence of each visit, or a single row
     with goal ``0`` when it reached none. Rows per visit:
     ``max(1, tracked occurrences)``."""
-    ids = goal_row_ids(tracked_list(F.col("GoalsID"), tracked))
-    return visits.select(*[c for c in visits.columns if c != column], F.explode(ids).alias(column))
+    keep = [c for c in visits.columns if c != column]
+    with_list = visits.select(*keep, tracked_list(F.col("GoalsID"), tracked).alias("_tracked"))
+    return with_list.select(*keep, F.explode(goal_row_ids(F.col("_tracked"))).alias(column))
 
 
 def name_goal_rows(
