@@ -40,23 +40,6 @@ def attach_region(
     return keyed.join(dim, keyed["_site_key"] == dim["_host_key"], "inner").drop("_site_key", "_host_key")
 
 
-def matched_flag(
-    visits: DataFrame, hosts: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Visits with a boolean ``matched``: does the site key equal any host?
-
-    A left-semi style lookup against the distinct host keys, so each visit
-    row stays exactly once whatever the duplicates in the dictionary.
-    """
-    keyed = visits.withColumn("_site_key", site_key(F.col("StartURL")))
-    keys = bounded_broadcast(
-        hosts.select(F.col("Host_type").alias("_host_key")).where(F.col("_host_key").isNotNull()).distinct(),
-        max_broadcast_rows,
-    ).withColumn("_hit", F.lit(True))
-    joined = keyed.join(keys, keyed["_site_key"] == keys["_host_key"], "left")
-    return joined.withColumn("matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("_host_key", "_hit")
-
-
 def matched_visits(
     visits: DataFrame, hosts: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from visitmart.functions.channels import channel_label
 from visitmart.functions.dates import month_key
 from visitmart.operators.channels import as_rules
+from visitmart.operators.records import distinct_records
 from visitmart.operators.regions import matched_visits
 from visitmart.sources.tables import Inputs
 
@@ -32,7 +33,7 @@ def approx_duration_quantiles(inputs: Inputs, accuracy: int = 10_000) -> DataFra
     median, 90th and 99th percentile of VisitDuration. The summaries have a
     rank error of at most ``n / accuracy``."""
     rules = as_rules(inputs.rules)
-    recs = inputs.visits.dropDuplicates().select(channel_label(rules).alias("sources"), "VisitDuration")
+    recs = distinct_records(inputs.visits, {"sources": channel_label(rules), "VisitDuration": "VisitDuration"})
     q = F.percentile_approx("VisitDuration", [0.5, 0.9, 0.99], accuracy)
     out = recs.groupBy("sources").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(

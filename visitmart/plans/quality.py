@@ -18,6 +18,7 @@ from visitmart.functions.dates import month_key
 from visitmart.functions.urls import site_key, url_host
 from visitmart.operators.channels import as_rules
 from visitmart.operators.dimensions import bounded_broadcast
+from visitmart.operators.records import record_digest
 from visitmart.operators.regions import unmatched_visits
 from visitmart.plans.mart import MART_CTES_SQL
 from visitmart.schemas import RULE_COLUMNS, TRACKED_GOALS
@@ -120,8 +121,9 @@ def tracked_goal_catalog_check(inputs: Inputs, tracked: Iterable[int] = TRACKED_
 def redelivered_visits(inputs: Inputs) -> DataFrame:
     """Visit ids held by several records, and whether all copies are equal
     in every column (NULL equal to NULL, arrays element by element)."""
-    cols = inputs.visits.columns
-    variants = inputs.visits.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    variants = inputs.visits.groupBy("VisitID", record_digest(inputs.visits).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return (
         variants.groupBy("VisitID")
         .agg(F.sum("_n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("_variants"))

@@ -20,6 +20,7 @@ from visitmart.functions.urls import landing_path
 from visitmart.operators.channels import as_rules
 from visitmart.functions.channels import channel_label
 from visitmart.operators.dimensions import bounded_broadcast
+from visitmart.operators.records import distinct_records
 from visitmart.operators.regions import matched_visits
 from visitmart.plans.mart import MART_CTES_SQL
 from visitmart.schemas import TRACKED_GOALS, VISITS_SCHEMA
@@ -191,9 +192,9 @@ def bounce_rate_by_channel(inputs: Inputs) -> DataFrame:
     """Share of bounced records per channel; identical records count once.
     A bounce is one page viewed for under 15 seconds."""
     rules = as_rules(inputs.rules)
-    recs = inputs.visits.dropDuplicates()
     bounced = (F.col("PageViews") == 1) & (F.col("VisitDuration") < 15)
-    out = recs.select(channel_label(rules).alias("sources"), bounced.alias("_b")).groupBy("sources").agg(
+    recs = distinct_records(inputs.visits, {"sources": channel_label(rules), "_b": bounced})
+    out = recs.groupBy("sources").agg(
         F.count(F.lit(1)).alias("visits"), F.sum(F.when(F.col("_b"), 1).otherwise(0)).cast("bigint").alias("bounces")
     )
     return out.withColumn("bounce_rate", (F.col("bounces") / F.col("visits")).cast("double"))
@@ -210,8 +211,12 @@ def engagement_by_region(inputs: Inputs) -> DataFrame:
         )
     )
     keyed = inputs.visits.withColumn("_sk", site_key(F.col("StartURL")))
-    pairs = keyed.join(hosts, keyed["_sk"] == hosts["_hk"]).drop("_sk").dropDuplicates()
-    return pairs.groupBy(F.coalesce(F.col("_region"), F.lit("")).alias("Region_name")).agg(
+    joined = keyed.join(hosts, keyed["_sk"] == hosts["_hk"]).drop("_sk")
+    pairs = distinct_records(
+        joined,
+        {"Region_name": F.coalesce(F.col("_region"), F.lit("")), "PageViews": "PageViews", "VisitDuration": "VisitDuration"},
+    )
+    return pairs.groupBy("Region_name").agg(
         F.count(F.lit(1)).alias("visits"),
         F.avg("PageViews").cast("double").alias("avg_page_views"),
         F.avg("VisitDuration").cast("double").alias("avg_duration"),
@@ -231,17 +236,15 @@ def campaign_performance(
     occurrences summed over distinct records."""
     rules = as_rules(inputs.rules)
     paid = sorted({r.label for r in rules if r.rule_no in set(paid_rules)})
-    recs = (
-        matched_visits(inputs.visits, inputs.hosts)
-        .where(channel_label(rules).isin(paid))
-        .dropDuplicates()
-        .select(
-            F.col("LastsignUTMSource").alias("source"),
-            F.col("LastsignUTMMedium").alias("medium"),
-            F.col("LastsignUTMCampaign").alias("campaign"),
-            "VisitID",
-            F.size(tracked_list(F.col("GoalsID"), tracked)).alias("_n"),
-        )
+    recs = distinct_records(
+        matched_visits(inputs.visits, inputs.hosts).where(channel_label(rules).isin(paid)),
+        {
+            "source": "LastsignUTMSource",
+            "medium": "LastsignUTMMedium",
+            "campaign": "LastsignUTMCampaign",
+            "VisitID": "VisitID",
+            "_n": F.size(tracked_list(F.col("GoalsID"), tracked)),
+        },
     )
     per_visit = recs.groupBy("source", "medium", "campaign", "VisitID").agg(
         F.max(F.when(F.col("_n") > 0, 1).otherwise(0)).alias("_c"), F.sum("_n").alias("_n")
