@@ -14,10 +14,11 @@ from visitmart.functions.goals import tracked_list
 from visitmart.operators.channels import as_rules
 from visitmart.operators.regions import attach_region
 from visitmart.functions.dates import parse_date
+from visitmart.functions.urls import landing_path
 from visitmart.sources.tables import Inputs
 
-CATEGORICAL = ["sources", "Mrf", "Region_name", "traffic", "medium_kind"]
-NUMERIC = ["log_duration", "log_page_views", "hour", "weekday", "has_campaign", "has_source", "short_visit"]
+CATEGORICAL = ["sources", "Mrf", "Region_name", "traffic", "medium_kind", "page"]
+NUMERIC = ["log_duration", "log_page_views", "hour", "weekday", "has_campaign", "has_source", "short_visit", "known_client"]
 
 
 def visit_features(inputs: Inputs) -> DataFrame:
@@ -50,6 +51,8 @@ def visit_features(inputs: Inputs) -> DataFrame:
         F.col("VisitDuration"),
         (F.coalesce(F.col("LastsignUTMCampaign"), F.lit("")) != "").alias("has_campaign"),
         (F.coalesce(F.col("LastsignUTMSource"), F.lit("")) != "").alias("has_source"),
+        F.regexp_extract(landing_path(F.col("StartURL")), r"^[^/]*", 0).alias("page"),
+        (F.col("ClientID") != 0).alias("known_client"),
     )
     per_visit = v.groupBy("VisitID").agg(F.min(cols).alias("f"), F.max(F.col("_conv").cast("int")).alias("converted"))
     f = F.col("f")
@@ -69,6 +72,7 @@ def visit_features(inputs: Inputs) -> DataFrame:
         f["has_campaign"].cast("double").alias("has_campaign"),
         f["has_source"].cast("double").alias("has_source"),
         ((f["PageViews"] <= 1) & (f["VisitDuration"] < 15)).cast("double").alias("short_visit"),
+        f["known_client"].cast("double").alias("known_client"),
         F.col("converted").cast("double").alias("converted"),
     )
 
@@ -89,7 +93,9 @@ def conversion_propensity(
     from pyspark.ml.functions import vector_to_array
 
     lo, hi = parse_date(train_end, "train_end"), parse_date(score_start, "score_start")
-    feats = visit_features(inputs)
+    # Every fitting stage reads the features again; materialise them once in
+    # the shared checkpoint folder instead of recomputing the shuffle each time.
+    feats = visit_features(inputs).checkpoint(eager=True)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     numeric = VectorAssembler(inputCols=NUMERIC, outputCol="_num")
