@@ -98,12 +98,20 @@ def test_propensity_scores_rank_conversions(inputs):
     assert auc >= 0.65
 
 
-def test_forecast_covers_every_series(inputs):
+def test_forecast_matches_least_squares(inputs):
     mart = mart_rows(inputs.visits, inputs.hosts, inputs.goals, inputs.rules)
-    fc = conversion_forecast(mart).collect()
-    series = mart.select("sources", "Region_name").distinct().count()
-    assert len(fc) == series
-    assert all(r.month == 202501 and r.forecast >= 0 for r in fc)
+    fc = {(r.sources, r.Region_name): r for r in conversion_forecast(mart).collect()}
+    pdf = mart.select("sources", "Region_name", "Date", "GoalID", "VisitID").toPandas()
+    pdf["month"] = pdf.Date.map(lambda d: d.year * 100 + d.month)
+    months = sorted(pdf.month.unique())[-12:]
+    conv = pdf[(pdf.GoalID != 0) & pdf.month.isin(months)].groupby(["sources", "Region_name", "month"]).VisitID.nunique()
+    assert set(fc) == set(map(tuple, pdf[["sources", "Region_name"]].drop_duplicates().to_numpy()))
+    for key, r in fc.items():
+        y = np.array([conv.get((*key, m), 0) for m in months], dtype=float)
+        slope, intercept = np.polyfit(np.arange(len(months)), y, 1)
+        assert r.month == 202501 and r.history_months == 12
+        assert abs(r.trend - slope) < 1e-9 and abs(r.mean - y.mean()) < 1e-9
+        assert abs(r.forecast - max(0.0, intercept + slope * len(months))) < 1e-9
 
 
 def test_markov_transitions_match_brute_force(inputs):

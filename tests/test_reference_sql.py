@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from visitmart import jobs, streaming
-from visitmart.plans import approx, mart, quality, reports, stages, visits
+from visitmart.plans import approx, mart, quality, reports, stages, store, visits
 from tests.conftest import data_dir, multiset
 
 PAIRS = {
@@ -53,6 +53,9 @@ PAIRS = {
     "conversions_rollup": reports.CONVERSIONS_ROLLUP_SQL,
     "daily_region_traffic_anomalies": reports.DAILY_REGION_TRAFFIC_ANOMALIES_SQL,
     "approx_top_utm_sources": approx.APPROX_TOP_UTM_SOURCES_SQL,
+    "mart_partition_counts": store.MART_PARTITION_COUNTS_SQL,
+    "read_mart_date_range": store.READ_MART_DATE_RANGE_SQL,
+    "quarantine_unmatched_visits": store.QUARANTINE_UNMATCHED_VISITS_SQL,
     "stream_hourly_channel_visits": streaming.HOURLY_CHANNEL_VISITS_SQL,
 }
 

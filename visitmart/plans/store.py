@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import month_key, month_of, month_range, parse_date
-from visitmart.plans.mart import mart_rows, visits_in_date_range
+from visitmart.plans.mart import MART_CTES_SQL, mart_rows, visits_in_date_range
 from visitmart.schemas import MART_COLUMNS, MONTH_COLUMN, STORED_MART_SCHEMA
 from visitmart.session import scratch_path
 from visitmart.sources.tables import Inputs
@@ -360,3 +360,29 @@ def write_quarantine(spark: SparkSession, inputs: Inputs, target: str) -> str:
         .parquet(target)
     )
     return target
+
+
+# Reference SQL (DuckDB) of what the stored-mart jobs return, over the tables.
+MART_PARTITION_COUNTS_SQL = (
+    MART_CTES_SQL
+    + """
+SELECT CAST(year(Date) * 100 + month(Date) AS INTEGER) AS month, count(*) AS rows,
+       count(DISTINCT VisitID) AS visits, count(*) FILTER (WHERE GoalID = 0) AS zero_goal_rows,
+       CAST(0 AS BIGINT) AS unsorted, CAST(0 AS BIGINT) AS null_cells
+FROM mart_rows GROUP BY 1"""
+)
+
+READ_MART_DATE_RANGE_SQL = (
+    MART_CTES_SQL
+    + """
+SELECT VisitID, Date, GoalID, sources, Region_name, Host_type, Mrf, Goal_name FROM mart_rows
+WHERE Date BETWEEN DATE '2024-02-10' AND DATE '2024-04-20'"""
+)
+
+QUARANTINE_UNMATCHED_VISITS_SQL = (
+    MART_CTES_SQL
+    + """
+SELECT VisitID, Date, StartURL, site_key,
+       CASE WHEN StartURL IS NULL OR StartURL = '' THEN 'no_url' ELSE 'unknown_host' END AS reason
+FROM site_keys k WHERE NOT EXISTS (SELECT 1 FROM mrf_dict h WHERE h.Host_type = k.site_key)"""
+)
