@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.channels import ChannelRule, channel_label, first_passing_rule, rule_passes
+from visitmart.functions.channels import ChannelRule, channel_label, rule_passes
 from visitmart.functions.dates import month_key
 from visitmart.functions.urls import site_key, url_host
 from visitmart.operators.channels import as_rules
@@ -231,12 +231,13 @@ def channel_rule_hits(inputs: Inputs) -> DataFrame:
     (passes and no earlier rule does), and the difference. One aggregation
     over the visits."""
     rules = as_rules(inputs.rules)
-    winner = first_passing_rule(rules)
+    flags = inputs.visits.select(*[rule_passes(r).alias(f"_f{r.rule_no}") for r in rules])
+    winner = F.coalesce(*[F.when(F.col(f"_f{r.rule_no}"), F.lit(r.rule_no)) for r in rules])
     aggs = []
     for r in rules:
-        aggs.append(F.count(F.when(rule_passes(r), 1)).alias(f"_p{r.rule_no}"))
+        aggs.append(F.count(F.when(F.col(f"_f{r.rule_no}"), 1)).alias(f"_p{r.rule_no}"))
         aggs.append(F.count(F.when(winner == r.rule_no, 1)).alias(f"_w{r.rule_no}"))
-    totals = inputs.visits.agg(*aggs)
+    totals = flags.agg(*aggs)
     rows = F.explode(
         F.array(
             *[
