@@ -118,24 +118,27 @@ def conversion_forecast(mart: DataFrame, history_months: int = 12) -> DataFrame:
     forecast is the line at the next month, floored at 0, together with the
     series' mean for reference.
     """
-    bounds = mart.agg(F.min("Date"), F.max("Date")).first()
     spark = mart.sparkSession
     schema = "sources STRING, Region_name STRING, month INT, forecast DOUBLE, trend DOUBLE, mean DOUBLE, history_months INT"
-    if bounds[0] is None:
+    # One pass over the mart: distinct converting visits per series and
+    # month, zero for months with rows but no conversion. The result is
+    # small and cached; the history window is read from it.
+    per_month = (
+        mart.groupBy("sources", "Region_name", month_key(F.col("Date")).alias("month"), "VisitID")
+        .agg(F.max(F.when(F.col("GoalID") != 0, 1).otherwise(0)).alias("_c"))
+        .groupBy("sources", "Region_name", "month")
+        .agg(F.sum("_c").cast("double").alias("y"))
+        .cache()
+    )
+    lo, hi = per_month.agg(F.min("month"), F.max("month")).first()
+    if lo is None:
         return spark.createDataFrame([], schema)
-    months = month_range(*bounds)[-history_months:]
+    months = month_range(dt.date(lo // 100, lo % 100, 1), dt.date(hi // 100, hi % 100, 1))[-history_months:]
     last = months[-1]
     nxt = last + 89 if last % 100 == 12 else last + 1
-    conv = (
-        mart.where(F.col("GoalID") != 0)
-        .select("sources", "Region_name", month_key(F.col("Date")).alias("month"), "VisitID")
-        .where(F.col("month").isin(months))
-        .distinct()
-        .groupBy("sources", "Region_name", "month")
-        .agg(F.count(F.lit(1)).cast("double").alias("y"))
-    )
+    conv = per_month.where(F.col("month").isin(months))
     index = {m: i for i, m in enumerate(months)}
-    series = mart.select("sources", "Region_name").distinct().select(
+    series = per_month.select("sources", "Region_name").distinct().select(
         "sources", "Region_name", F.explode(F.array(*[F.lit(m) for m in months])).alias("month")
     )
     x_of = F.element_at(F.create_map(*[v for m, i in index.items() for v in (F.lit(m), F.lit(float(i)))]), F.col("month"))

@@ -50,11 +50,13 @@ def region_conversion_rate(mart: DataFrame) -> DataFrame:
 
 
 def mrf_channel_share(mart: DataFrame) -> DataFrame:
-    """Each channel's share of its macro-region's distinct visits."""
-    by_label = mart.select("Mrf", "sources", "VisitID").distinct().groupBy("Mrf", "sources").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
-    by_mrf = mart.select("Mrf", "VisitID").distinct().groupBy("Mrf").agg(F.count(F.lit(1)).alias("_all"))
+    """Each channel's share of its macro-region's distinct visits.
+
+    Both counts come from one distinct (Mrf, channel, VisitID) set, so the
+    mart is computed once."""
+    per_visit = mart.select("Mrf", "sources", "VisitID").distinct()
+    by_label = per_visit.groupBy("Mrf", "sources").agg(F.count(F.lit(1)).alias("visits"))
+    by_mrf = per_visit.select("Mrf", "VisitID").distinct().groupBy("Mrf").agg(F.count(F.lit(1)).alias("_all"))
     return by_label.join(by_mrf, "Mrf").select(
         "Mrf", "sources", "visits", (F.col("visits") / F.col("_all")).cast("double").alias("share")
     )
@@ -62,22 +64,34 @@ def mrf_channel_share(mart: DataFrame) -> DataFrame:
 
 def goal_funnel_by_channel(mart: DataFrame, tracked: Iterable[int] = TRACKED_GOALS) -> DataFrame:
     """Per channel present and tracked goal: distinct visits reaching it and
-    the goal's name on those rows ('' if none, the smallest if several)."""
+    the goal's name on those rows ('' if none, the smallest if several).
+
+    One pass: per (channel, visit) a flag and the smallest name for each
+    tracked goal, then per channel their sums, unpivoted to one row per goal.
+    """
     ids = sorted({int(i) for i in tracked})
-    hits = (
-        mart.where(F.col("GoalID").isin(ids))
-        .groupBy("sources", "GoalID", "VisitID")
-        .agg(F.min("Goal_name").alias("_name"))
-        .groupBy("sources", "GoalID")
-        .agg(F.count(F.lit(1)).alias("visits"), F.min("_name").alias("Goal_name"))
+    hit = {g: F.col("GoalID") == g for g in ids}
+    per_visit = mart.groupBy("sources", "VisitID").agg(
+        *[F.max(F.when(hit[g], 1).otherwise(0)).alias(f"_h{i}") for i, g in enumerate(ids)],
+        *[F.min(F.when(hit[g], F.col("Goal_name"))).alias(f"_n{i}") for i, g in enumerate(ids)],
     )
-    grid = mart.select("sources").distinct().select("sources", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("GoalID"))
-    return grid.join(hits, ["sources", "GoalID"], "left").select(
-        "sources",
-        "GoalID",
-        F.coalesce(F.col("Goal_name"), F.lit("")).alias("Goal_name"),
-        F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits"),
+    per_label = per_visit.groupBy("sources").agg(
+        *[F.sum(f"_h{i}").alias(f"_h{i}") for i in range(len(ids))],
+        *[F.min(f"_n{i}").alias(f"_n{i}") for i in range(len(ids))],
     )
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(g).cast("bigint").alias("GoalID"),
+                    F.coalesce(F.col(f"_n{i}"), F.lit("")).alias("Goal_name"),
+                    F.col(f"_h{i}").cast("bigint").alias("visits"),
+                )
+                for i, g in enumerate(ids)
+            ]
+        )
+    ).alias("_r")
+    return per_label.select("sources", rows).select("sources", "_r.GoalID", "_r.Goal_name", "_r.visits")
 
 
 def top_regions_monthly(mart: DataFrame, top: int = 5) -> DataFrame:
@@ -96,30 +110,40 @@ def top_regions_monthly(mart: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def _month_bounds(mart: DataFrame) -> tuple[dt.date, dt.date] | None:
-    lo, hi = mart.agg(F.min("Date"), F.max("Date")).first()
+def _bounds(small: DataFrame, column: str):
+    """Smallest and largest value of ``column`` in a small aggregated frame."""
+    lo, hi = small.agg(F.min(column), F.max(column)).first()
     return None if lo is None else (lo, hi)
 
 
+def _month_start(m: int) -> dt.date:
+    return dt.date(m // 100, m % 100, 1)
+
+
 def channel_month_over_month(mart: DataFrame, rules: DataFrame | Sequence[ChannelRule]) -> DataFrame:
     """Per channel label and calendar month (every month from the first to
     the last mart month): distinct converting visits, the previous month's
-    value and the relative change."""
+    value and the relative change.
+
+    The mart is aggregated once to (channel, month) counts, which include
+    months without conversions; that small result is cached, and the month
+    span and the label x month grid are built from it.
+    """
     labels = sorted({r.label for r in as_rules(rules)})
     spark = mart.sparkSession
-    bounds = _month_bounds(mart)
-    months = month_range(*bounds) if bounds else []
-    conv = (
-        mart.where(_goal())
-        .select("sources", month_key(F.col("Date")).alias("month"), "VisitID")
-        .distinct()
+    per_month = (
+        mart.groupBy("sources", month_key(F.col("Date")).alias("month"), "VisitID")
+        .agg(F.max(F.when(_goal(), 1).otherwise(0)).alias("_c"))
         .groupBy("sources", "month")
-        .agg(F.count(F.lit(1)).alias("converting_visits"))
+        .agg(F.sum("_c").cast("bigint").alias("converting_visits"))
+        .cache()
     )
+    bounds = _bounds(per_month, "month")
+    months = month_range(_month_start(bounds[0]), _month_start(bounds[1])) if bounds else []
     grid = spark.createDataFrame([(lab,) for lab in labels], "sources STRING").select(
         "sources", F.explode(F.array(*[F.lit(m) for m in months] or [F.lit(None).cast("int")])).alias("month")
     ).where(F.col("month").isNotNull())
-    out = grid.join(conv, ["sources", "month"], "left").withColumn(
+    out = grid.join(F.broadcast(per_month), ["sources", "month"], "left").withColumn(
         "converting_visits", F.coalesce(F.col("converting_visits"), F.lit(0)).cast("bigint")
     )
     prev = F.lag("converting_visits").over(Window.partitionBy("sources").orderBy("month"))
@@ -170,18 +194,27 @@ def daily_region_traffic_anomalies(mart: DataFrame, baseline_days: int = 28, thr
     """Days on which a region's distinct visits deviate from the mean of its
     previous ``baseline_days`` days by more than ``threshold`` population
     standard deviations. Days without rows count as 0 over the whole span
-    from the first to the last mart date."""
-    bounds = _month_bounds(mart)
+    from the first to the last mart date.
+
+    The mart is reduced once to (region, day) counts, a small cached result
+    from which the date span, the zero-filled grid and the trailing-window
+    statistics are computed.
+    """
+    counts = (
+        mart.select("Region_name", "Date", "VisitID")
+        .distinct()
+        .groupBy("Region_name", "Date")
+        .agg(F.count(F.lit(1)).alias("visits"))
+        .cache()
+    )
+    bounds = _bounds(counts, "Date")
     if bounds is None:
         return mart.sparkSession.createDataFrame(
             [], "Region_name STRING, Date DATE, visits BIGINT, baseline_mean DOUBLE, baseline_sd DOUBLE, z DOUBLE"
         )
     lo, hi = bounds
-    counts = mart.select("Region_name", "Date", "VisitID").distinct().groupBy("Region_name", "Date").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
     days = F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("Date")
-    grid = mart.select("Region_name").distinct().select("Region_name", days)
+    grid = counts.select("Region_name").distinct().select("Region_name", days)
     x = grid.join(counts, ["Region_name", "Date"], "left").withColumn(
         "visits", F.coalesce(F.col("visits"), F.lit(0)).cast("bigint")
     )
