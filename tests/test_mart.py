@@ -112,3 +112,16 @@ def test_null_in_output_fails(spark, tables):
     bad = visits.withColumn("Date", F.lit(None).cast("date"))
     with pytest.raises(Exception, match="NULL in column Date"):
         mart_rows(bad, hosts, goals, rules, tracked=TRACKED).collect()
+
+
+def test_row_law_reconciles(spark, tables):
+    from tests.conftest import data_dir
+    from visitmart.plans.quality import mart_row_reconciliation
+    from visitmart.sources.tables import Inputs, load_inputs
+
+    from visitmart.schemas import TRACKED_GOALS
+
+    for inputs, tracked in ((Inputs(*tables), TRACKED), (load_inputs(spark, data_dir("odd")), TRACKED_GOALS)):
+        rows = mart_row_reconciliation(inputs, tracked).collect()
+        assert rows and all(r.difference == 0 for r in rows)
+        assert all(r.matched_records <= r.records and r.expected_rows >= r.host_pairs for r in rows)

@@ -41,6 +41,7 @@ PAIRS = {
     "null_channel_inputs": quality.NULL_CHANNEL_INPUTS_SQL,
     "channel_rule_hits": quality.CHANNEL_RULE_HITS_SQL,
     "relabel_impact": quality.RELABEL_IMPACT_SQL,
+    "mart_row_reconciliation": quality.MART_ROW_RECONCILIATION_SQL,
     "monthly_channel_conversions": reports.MONTHLY_CHANNEL_CONVERSIONS_SQL,
     "daily_channel_visits": reports.DAILY_CHANNEL_VISITS_SQL,
     "region_conversion_rate": reports.REGION_CONVERSION_RATE_SQL,

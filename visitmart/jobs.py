@@ -202,6 +202,10 @@ def channel_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
     return quality.channel_rule_hits(load_inputs(spark, folder))
 
 
+def mart_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.mart_row_reconciliation(load_inputs(spark, folder))
+
+
 def relabel_impact(spark: SparkSession, folder: str, rule_no: int = 3, column: str = "social") -> DataFrame:
     """Channel moves if rule ``rule_no`` lost its ``column`` test."""
     inputs = load_inputs(spark, folder)

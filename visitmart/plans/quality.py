@@ -396,3 +396,86 @@ alt AS (SELECT record_no, arg_min(label, rule_no) AS new_label FROM alt_tests WH
 SELECT c.sources AS old_label, a.new_label, count(*) AS records
 FROM channels c JOIN alt a USING (record_no) GROUP BY ALL"""
 )
+
+
+# A goal catalog is configuration-sized; refuse one that is not.
+MAX_GOAL_IDS = 100_000
+
+
+def mart_row_reconciliation(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOALS) -> DataFrame:
+    """Per month: visit records, records matching a host, (record, host row)
+    pairs, the mart rows expected by the row law, the rows the mart plan
+    produces, and their difference (0 when the mart is right).
+
+    The law is evaluated from counts, without expanding any row: a pair
+    contributes ``sum(max(1, catalog rows of g))`` over its tracked goals g,
+    or ``max(1, catalog rows of 0)`` without one. Host multiplicities come
+    from a broadcast count per host key; goal multiplicities are read into a
+    literal map (the catalog is small and bounded).
+    """
+    from visitmart.plans.mart import mart_rows
+
+    ids = [int(i) for i in tracked]
+    goal_counts = (
+        inputs.goals.where(F.col("Goal_id").isNotNull())
+        .groupBy("Goal_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .limit(MAX_GOAL_IDS + 1)
+        .collect()
+    )
+    if len(goal_counts) > MAX_GOAL_IDS:
+        raise ValueError(f"goal catalog has more than {MAX_GOAL_IDS} ids")
+    mult = {int(r.Goal_id): int(r.n) for r in goal_counts}
+    tracked_mult = {g: mult.get(g, 1) for g in ids}
+    weight = F.create_map(*[v for g, n in tracked_mult.items() for v in (F.lit(g), F.lit(n))])
+    tl = F.filter(F.coalesce(F.col("GoalsID"), F.array().cast("array<bigint>")), lambda x: x.isin(ids))
+    per_pair = F.when(F.size(tl) == 0, F.lit(mult.get(0, 1))).otherwise(
+        F.aggregate(tl, F.lit(0).cast("long"), lambda acc, g: acc + F.element_at(weight, g))
+    )
+    hosts = bounded_broadcast(
+        inputs.hosts.where(F.col("Host_type").isNotNull()).groupBy(F.col("Host_type").alias("_hk")).agg(
+            F.count(F.lit(1)).alias("_hosts")
+        )
+    )
+    keyed = inputs.visits.select(month_key(F.col("Date")).alias("month"), site_key(F.col("StartURL")).alias("_sk"), per_pair.alias("_rows"))
+    law = (
+        keyed.join(hosts, keyed["_sk"] == hosts["_hk"], "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("_hosts").alias("matched_records"),
+            F.coalesce(F.sum("_hosts"), F.lit(0)).cast("bigint").alias("host_pairs"),
+            F.coalesce(F.sum(F.col("_hosts") * F.col("_rows")), F.lit(0)).cast("bigint").alias("expected_rows"),
+        )
+    )
+    built = (
+        mart_rows(inputs.visits, inputs.hosts, inputs.goals, inputs.rules, tracked)
+        .groupBy(month_key(F.col("Date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("mart_rows"))
+    )
+    out = law.join(built, "month", "left").withColumn("mart_rows", F.coalesce(F.col("mart_rows"), F.lit(0)).cast("bigint"))
+    return out.select(
+        "month", "records", "matched_records", "host_pairs", "expected_rows", "mart_rows",
+        (F.col("mart_rows") - F.col("expected_rows")).alias("difference"),
+    )
+
+
+MART_ROW_RECONCILIATION_SQL = (
+    MART_CTES_SQL
+    + """,
+hk AS (SELECT Host_type, count(*) AS n FROM mrf_dict WHERE Host_type IS NOT NULL GROUP BY 1),
+gk AS (SELECT Goal_id, count(*) AS n FROM goals WHERE Goal_id IS NOT NULL GROUP BY 1),
+per_record AS (
+  SELECT CAST(year(l.Date) * 100 + month(l.Date) AS INTEGER) AS month, hk.n AS hosts,
+         CASE WHEN len(l.tracked) = 0 THEN coalesce((SELECT n FROM gk WHERE Goal_id = 0), 1)
+              ELSE (SELECT sum(coalesce(gk.n, 1)) FROM unnest(l.tracked) AS t(g) LEFT JOIN gk ON gk.Goal_id = t.g) END AS rows
+  FROM labelled l LEFT JOIN hk ON hk.Host_type = l.site_key),
+law AS (SELECT month, count(*) AS records, count(hosts) AS matched_records,
+               coalesce(sum(hosts), 0) AS host_pairs, coalesce(sum(hosts * rows), 0) AS expected_rows
+        FROM per_record GROUP BY month),
+built AS (SELECT CAST(year(Date) * 100 + month(Date) AS INTEGER) AS month, count(*) AS mart_rows FROM mart_rows GROUP BY 1)
+SELECT law.month, law.records, law.matched_records, CAST(law.host_pairs AS BIGINT) AS host_pairs,
+       CAST(law.expected_rows AS BIGINT) AS expected_rows, coalesce(built.mart_rows, 0) AS mart_rows,
+       coalesce(built.mart_rows, 0) - CAST(law.expected_rows AS BIGINT) AS difference
+FROM law LEFT JOIN built USING (month)"""
+)
