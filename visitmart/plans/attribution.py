@@ -6,9 +6,9 @@ visit, and ends in ``CONVERSION`` at a converting visit (the next visit then
 starts a new journey) or in ``NULL`` after the client's last visit.
 
 The transition counts are a distributed aggregation. Consecutive visits of
-a client are found with a window per (client, day) and stitched across days
-through a small per-(client, day) boundary table, so a client with a huge
-share of all visits is still spread over many tasks. Only the transition
+a client are found with a window per (client, hour) and stitched across
+hours through a small per-(client, hour) boundary table, so a client with a
+huge share of all visits is still spread over many tasks. Only the transition
 matrix (channels plus three states) reaches the driver, where the removal
 effects are solved as absorbing-chain probabilities.
 """
@@ -45,7 +45,8 @@ def client_steps(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOALS) -> Data
     steps = recs.groupBy("ClientID", "VisitID").agg(F.min("_s").alias("s"), F.max("_c").alias("conv")).select(
         "ClientID", "VisitID", "s.DateTime", "s.Date", "s.sources", "conv"
     )
-    in_day = Window.partitionBy("ClientID", "Date").orderBy("DateTime", "VisitID")
+    steps = steps.withColumn("_bucket", F.date_trunc("hour", F.col("DateTime")))
+    in_day = Window.partitionBy("ClientID", "_bucket").orderBy("DateTime", "VisitID")
     local = steps.select(
         "*",
         F.lag("VisitID").over(in_day).isNull().alias("_first_of_day"),
@@ -53,15 +54,15 @@ def client_steps(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOALS) -> Data
         F.lag("conv").over(in_day).alias("_prev_conv"),
         F.lead("VisitID").over(in_day).isNotNull().alias("_has_next_today"),
     )
-    days = steps.groupBy("ClientID", "Date").agg(F.max(F.struct("DateTime", "VisitID", "sources", "conv")).alias("_last"))
-    by_day = Window.partitionBy("ClientID").orderBy("Date")
+    days = steps.groupBy("ClientID", "_bucket").agg(F.max(F.struct("DateTime", "VisitID", "sources", "conv")).alias("_last"))
+    by_day = Window.partitionBy("ClientID").orderBy("_bucket")
     links = days.select(
         "ClientID",
-        "Date",
+        "_bucket",
         F.lag("_last").over(by_day).alias("_prev_day_last"),
-        F.lead("Date").over(by_day).isNotNull().alias("_later_day"),
+        F.lead("_bucket").over(by_day).isNotNull().alias("_later_day"),
     )
-    joined = local.join(links, ["ClientID", "Date"])
+    joined = local.join(links, ["ClientID", "_bucket"])
     prev_src = F.when(F.col("_first_of_day"), F.col("_prev_day_last.sources")).otherwise(F.col("_prev_src"))
     prev_conv = F.when(F.col("_first_of_day"), F.col("_prev_day_last.conv")).otherwise(F.col("_prev_conv"))
     return joined.select(

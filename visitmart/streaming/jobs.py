@@ -101,16 +101,22 @@ DEDUPE_STATE_SCHEMA = "seen BOOLEAN"
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the earliest-arrived record of a visit id the first time it is
-    seen, nothing afterwards."""
+    seen, nothing afterwards. The copies are scanned chunk by chunk, keeping
+    only the earliest row, so memory stays constant however many copies a
+    visit id has."""
     if state.exists:
         return
-    parts = [b for b in batches if not b.empty]
-    if not parts:
+    best = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        first = chunk.sort_values(["_file", "_row"], kind="stable").head(1)
+        if best is None or (first["_file"].iat[0], first["_row"].iat[0]) < (best["_file"].iat[0], best["_row"].iat[0]):
+            best = first
+    if best is None:
         return
-    rows = pd.concat(parts, ignore_index=True)
-    first = rows.sort_values(["_file", "_row"], kind="stable").head(1)
     state.update((True,))
-    yield first[VISIT_COLUMNS]
+    yield best[VISIT_COLUMNS]
 
 
 def dedupe_visits(visits: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
