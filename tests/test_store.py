@@ -119,3 +119,25 @@ def test_quarantine_accounts_for_every_record(spark, inputs, scratch):
 
     assert q.count() + matched_visits(inputs.visits, inputs.hosts).count() == inputs.visits.count()
     assert {r.reason for r in q.select("reason").distinct().collect()} <= {"no_url", "unknown_host"}
+
+
+def test_null_row_fails_before_any_table_exists(spark, inputs, scratch):
+    target = os.path.join(scratch, "nulls")
+    bad = Inputs(inputs.visits.withColumn("Date", F.lit(None).cast("date")), inputs.hosts, inputs.goals, inputs.rules)
+    with pytest.raises(Exception, match="NULL in column"):
+        store.build_mart(spark, bad, target)
+    assert not os.path.exists(target)
+    assert not [p for p in os.listdir(scratch) if p.startswith("nulls")]
+
+
+def test_existing_target_is_left_unchanged(spark, inputs, scratch):
+    target = os.path.join(scratch, "kept")
+    store.build_mart_range(spark, inputs, target, "2024-01-01", "2024-01-31")
+
+    def listing():
+        return sorted((d, f, os.path.getsize(os.path.join(d, f))) for d, _, fs in os.walk(target) for f in fs)
+
+    before = listing()
+    with pytest.raises(FileExistsError):
+        store.build_mart(spark, inputs, target)
+    assert listing() == before
