@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from visitmart.functions.channels import ChannelRule
 from visitmart.functions.dates import month_key, month_range
 from visitmart.operators.channels import as_rules
+from visitmart.operators.dimensions import bounded_broadcast
 from visitmart.plans.mart import MART_CTES_SQL
 from visitmart.plans.visits import per_visit_counts
 from visitmart.schemas import TRACKED_GOALS
@@ -143,7 +144,7 @@ def channel_month_over_month(mart: DataFrame, rules: DataFrame | Sequence[Channe
     grid = spark.createDataFrame([(lab,) for lab in labels], "sources STRING").select(
         "sources", F.explode(F.array(*[F.lit(m) for m in months] or [F.lit(None).cast("int")])).alias("month")
     ).where(F.col("month").isNotNull())
-    out = grid.join(F.broadcast(per_month), ["sources", "month"], "left").withColumn(
+    out = grid.join(bounded_broadcast(per_month), ["sources", "month"], "left").withColumn(
         "converting_visits", F.coalesce(F.col("converting_visits"), F.lit(0)).cast("bigint")
     )
     prev = F.lag("converting_visits").over(Window.partitionBy("sources").orderBy("month"))

@@ -159,6 +159,7 @@ def goal_pair_cooccurrence(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOAL
         .groupBy("goal_a", "goal_b")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
+    # The grid holds one row per pair of tracked goals, a size known here.
     grid = inputs.visits.sparkSession.createDataFrame(pairs, "goal_a BIGINT, goal_b BIGINT")
     return F.broadcast(grid).join(hits, ["goal_a", "goal_b"], "left").select(
         "goal_a", "goal_b", F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits")
