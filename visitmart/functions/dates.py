@@ -47,3 +47,20 @@ def month_range(start: dt.date, end: dt.date) -> list[int]:
         months.append(y * 100 + m)
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return months
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` for naive (zone-less) timestamps, as
+    a double with microsecond precision.
+
+    Computed from calendar days and the seconds of the day, so no session
+    time zone (and no daylight-saving shift) enters the difference.
+    """
+    a = F.col(start) if isinstance(start, str) else start
+    b = F.col(end) if isinstance(end, str) else end
+
+    def second_of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t).cast("double")
+
+    days = F.datediff(F.to_date(b), F.to_date(a))
+    return days.cast("double") * 86400.0 + (second_of_day(b) - second_of_day(a))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.channels import ChannelRule, channel_label, rule_passes
-from visitmart.functions.dates import month_key
+from visitmart.functions.dates import month_key, seconds_between
 from visitmart.functions.urls import site_key, url_host
 from visitmart.operators.channels import as_rules
 from visitmart.operators.dimensions import bounded_broadcast
@@ -149,19 +149,20 @@ def late_visit_records(inputs: Inputs, lateness_hours: float = 24.0, chunk_rows:
         "VisitID",
         "DateTime",
     ).withColumn("_chunk", (F.col("_row") / F.lit(chunk_rows)).cast("long"))
-    chunk_max = rows.groupBy("_file", "_chunk").agg(F.max("DateTime").alias("_cmax"))
+    in_chunk = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    windowed = rows.withColumn("_within", F.max("DateTime").over(in_chunk))
+    # Chunk maxima need only DateTime and the row index; Spark reads those
+    # two columns again and reduces them map-side to one row per chunk.
+    chunk_max = windowed.groupBy("_file", "_chunk").agg(F.max("DateTime").alias("_cmax"))
     before_chunk = chunk_max.select(
         "_file",
         "_chunk",
         F.max("_cmax").over(Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
-    in_chunk = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    with_prefix = rows.withColumn("_within", F.max("DateTime").over(in_chunk)).join(
-        bounded_broadcast(before_chunk, 1_000_000), ["_file", "_chunk"]
-    )
+    with_prefix = windowed.join(bounded_broadcast(before_chunk, 1_000_000), ["_file", "_chunk"])
     hw = F.greatest(F.col("_within"), F.col("_prior"))
-    lag_micros = F.timestamp_diff("MICROSECOND", F.col("DateTime"), hw)
-    out = with_prefix.select("VisitID", "DateTime", hw.alias("high_water"), (lag_micros / 3.6e9).alias("lag_hours"))
+    lag = seconds_between(F.col("DateTime"), hw) / 3600.0
+    out = with_prefix.select("VisitID", "DateTime", hw.alias("high_water"), lag.alias("lag_hours"))
     return out.where(F.col("lag_hours") > lateness_hours)
 
 
