@@ -186,7 +186,7 @@ def other_sources_utm_pairs(inputs: Inputs, top: int = 50) -> DataFrame:
 
 # Upper-case letters of any script, white space at either end, or any
 # control character (tab, newline, ...).
-NOISE_PATTERN = r"\p{Lu}|\p{Cc}|^[\s\p{Zs}]|[\s\p{Zs}]\z"
+NOISE_PATTERN = r"\p{Lu}|\p{Cc}|^[\s\p{Z}]|[\s\p{Z}]\z"
 
 
 def channel_input_noise(inputs: Inputs) -> DataFrame:
@@ -343,7 +343,7 @@ WITH l AS (
   SELECT 'medium', LastsignUTMMedium FROM visits UNION ALL
   SELECT 'engine', LastAdvEngine FROM visits)
 SELECT column_name, value, count(*) AS records FROM l
-WHERE regexp_matches(value, '\\p{Lu}|\\p{Cc}|^[\\s\\p{Zs}]|[\\s\\p{Zs}]\\z')
+WHERE regexp_matches(value, '\\p{Lu}|\\p{Cc}|^[\\s\\p{Z}]|[\\s\\p{Z}]\\z')
 GROUP BY ALL"""
 
 NULL_CHANNEL_INPUTS_SQL = """
