@@ -113,3 +113,33 @@ def test_watermarked_days_are_final_and_bounded(spark, arrivals, scratch):
     for r in rows:
         per_day[r.day] = per_day.get(r.day, 0) + r.visits
     assert all(per_day[d] <= exact[(d, "all")] for d in per_day)
+
+
+def test_watermarked_days_equal_exact_counts_in_one_batch(spark, scratch):
+    """Read at once, no record is late: every day whose end is at or before
+    the final watermark (latest DateTime minus the bound) is emitted with
+    the exact distinct visits per channel, and later days are not."""
+    import datetime as dt
+
+    from visitmart.functions.channels import channel_label
+    from visitmart.operators.channels import as_rules
+
+    folder = data_dir("sf0.01")
+    inputs = load_inputs(spark, folder)
+    target, ckpt = os.path.join(scratch, "daily1"), os.path.join(scratch, "ckpt1")
+    run(daily_counts_watermarked(stream_visits(spark, folder, "visits.parquet"), inputs.rules, target, ckpt, lateness="2 days", available_now=True))
+    got = {(r.day, r.sources): r.visits for r in spark.read.parquet(target).collect()}
+    latest = inputs.visits.agg(F.max("DateTime")).first()[0]
+    watermark = latest - dt.timedelta(days=2)
+    exact = (
+        inputs.visits.select(F.to_date("DateTime").alias("day"), channel_label(as_rules(inputs.rules)).alias("sources"), "VisitID")
+        .groupBy("day", "sources")
+        .agg(F.count_distinct("VisitID").alias("visits"))
+        .collect()
+    )
+    want = {
+        (r.day, r.sources): r.visits
+        for r in exact
+        if dt.datetime.combine(r.day + dt.timedelta(days=1), dt.time()) <= watermark
+    }
+    assert got == want
