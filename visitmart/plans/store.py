@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from visitmart.functions.dates import month_key, month_of, month_range, parse_date
 from visitmart.plans.mart import MART_CTES_SQL, mart_rows, visits_in_date_range
 from visitmart.schemas import MART_COLUMNS, MONTH_COLUMN, STORED_MART_SCHEMA
+from visitmart.operators.channels import as_rules
+from visitmart.operators.dimensions import reuse_size_checks
 from visitmart.session import scratch_path
 from visitmart.sources.tables import Inputs
 
@@ -260,10 +262,20 @@ PROGRESS_DIR = "_backfill_progress"
 
 
 def finished_months(spark: SparkSession, target: str) -> set[int]:
+    """Months a backfill of ``target`` has recorded as finished."""
     progress = f"{target.rstrip('/')}/{PROGRESS_DIR}"
-    if not path_exists(spark, progress):
+    fs, hpath = _fs(spark, progress)
+    if not fs.exists(hpath):
         return set()
-    return {r[0] for r in spark.read.schema("month INT, finished_at TIMESTAMP").parquet(progress).collect()}
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return {int(n.split("=", 1)[1]) for n in names if n.startswith(f"{MONTH_COLUMN}=")}
+
+
+def _record_finished(spark: SparkSession, target: str, month: int) -> None:
+    """Mark ``month`` finished with an empty marker file, written only after
+    the month's data is committed."""
+    fs, hpath = _fs(spark, f"{target.rstrip('/')}/{PROGRESS_DIR}/{MONTH_COLUMN}={month}")
+    fs.create(hpath, True).close()
 
 
 def resume_monthly_backfill(
@@ -272,8 +284,8 @@ def resume_monthly_backfill(
     """Backfill the mart one month at a time, resumably.
 
     Each month is written with a dynamic partition overwrite of that month,
-    then recorded in a small progress table inside the target (its name
-    starts with ``_`` so readers of the mart ignore it). A restarted run
+    then recorded by an empty marker file in a progress folder inside the
+    target (its name starts with ``_`` so readers of the mart ignore it). A restarted run
     skips recorded months and rebuilds an unrecorded one from scratch, so a
     month is never appended twice. ``max_months`` bounds the months done by
     one run. The months are those between the first and last visit Date.
@@ -282,7 +294,19 @@ def resume_monthly_backfill(
     if bounds[0] is None:
         return target
     done = finished_months(spark, target)
-    progress = f"{target.rstrip('/')}/{PROGRESS_DIR}"
+    todo = [m for m in month_range(bounds[0], bounds[1]) if m not in done]
+    if max_months is not None:
+        todo = todo[:max_months]
+    rules = as_rules(inputs.rules)
+    with reuse_size_checks():
+        for m in todo:
+            first = dt.date(m // 100, m % 100, 1)
+            last = dt.date(m // 100 + (m % 100 == 12), m % 100 % 12 + 1, 1) - dt.timedelta(days=1)
+            rows = mart_rows(visits_in_date_range(inputs.visits, first, last), inputs.hosts, inputs.goals, rules)
+            _overwrite_months(spark, with_month(rows), target, [m])
+            _record_finished(spark, target, m)
+    return target
+    done = finished_months(spark, target)
     todo = [m for m in month_range(bounds[0], bounds[1]) if m not in done]
     if max_months is not None:
         todo = todo[:max_months]
