@@ -257,11 +257,11 @@ def campaign_performance(
     )
 
 
-def heavy_clients_daily(inputs: Inputs, min_visits: int = 31, tracked: Iterable[int] = TRACKED_GOALS) -> DataFrame:
-    """Known (ClientID, Date) pairs with at least ``min_visits`` distinct
-    visits (more than 30 by default), such as crawlers."""
+def heavy_clients_daily(inputs: Inputs, more_than: int = 30, tracked: Iterable[int] = TRACKED_GOALS) -> DataFrame:
+    """Known (ClientID, Date) pairs with more than ``more_than`` distinct
+    visits, such as crawlers, with their converting visits."""
     v = inputs.visits.where(F.col("ClientID") != 0).select("ClientID", "Date", "VisitID", converts(tracked).alias("_c"))
-    return per_visit_counts(v, ["ClientID", "Date"], F.col("_c")).where(F.col("visits") >= min_visits)
+    return per_visit_counts(v, ["ClientID", "Date"], F.col("_c")).where(F.col("visits") > more_than)
 
 
 # Reference SQL (DuckDB) for the queries above.
