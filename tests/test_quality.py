@@ -39,3 +39,23 @@ def test_goal_catalog_status(spark):
     rows = quality.tracked_goal_catalog_check(Inputs(visits, None, goals, None), tracked=(1, 2, 3, 4)).collect()
     got = {r.GoalID: (r.catalog_rows, r.named_rows, r.occurrences, r.status) for r in rows}
     assert got == {1: (1, 1, 2, "ok"), 2: (1, 0, 0, "unnamed"), 3: (2, 2, 0, "duplicate"), 4: (0, 0, 1, "missing")}
+
+
+def test_heavy_clients_threshold(spark):
+    import datetime as dt
+
+    from visitmart.plans.visits import heavy_clients_daily
+    from visitmart.schemas import VISITS_SCHEMA
+
+    day = dt.date(2024, 5, 1)
+
+    def visit(vid, client, goals=None):
+        return (Decimal(vid), Decimal(client), day, dt.datetime(2024, 5, 1, 10), "https://a.ru/", goals, "", "", "", "", "", "", 1, 5)
+
+    rows = [visit(i, 7, [61240537] if i < 3 else []) for i in range(31)]
+    rows += [visit(100 + i, 8) for i in range(30)]
+    rows += [visit(200 + i, 0) for i in range(40)]
+    rows += [visit(0, 7)]
+    visits = spark.createDataFrame(rows, VISITS_SCHEMA)
+    got = [(int(r.ClientID), r.visits, r.converting_visits) for r in heavy_clients_daily(Inputs(visits, None, None, None)).collect()]
+    assert got == [(7, 31, 3)]
