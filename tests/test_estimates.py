@@ -134,3 +134,32 @@ def test_markov_transitions_match_brute_force(inputs):
     conversions = sum(c for (a, b), c in want.items() if b == "(conversion)")
     assert abs(sum(r.attributed_conversions for r in credit) - conversions) < 1e-6 * conversions
     assert all(0 <= r.removal_effect <= 1 for r in credit)
+
+
+def test_markov_removal_effects_match_value_iteration(inputs):
+    counts = {(r.from_state, r.to_state): r.transitions for r in transition_counts(client_steps(inputs)).collect()}
+    channels = sorted({s for pair in counts for s in pair} - {"(start)", "(conversion)", "(null)"})
+
+    def conversion_probability(removed):
+        out = {}
+        for (a, b), c in counts.items():
+            out.setdefault(a, {})
+            target = "(null)" if b == removed else b
+            out[a][target] = out[a].get(target, 0) + c
+        p = {s: 0.0 for s in out}
+        for _ in range(2000):
+            nxt = {}
+            for s, row in out.items():
+                if s == removed:
+                    nxt[s] = 0.0
+                    continue
+                total = sum(row.values())
+                nxt[s] = sum(c / total * (1.0 if t == "(conversion)" else p.get(t, 0.0)) for t, c in row.items())
+            p = nxt
+        return p["(start)"]
+
+    base = conversion_probability(None)
+    credit = {r.sources: r for r in markov_attribution(inputs).collect()}
+    assert set(credit) == set(channels)
+    for c in channels:
+        assert abs(credit[c].removal_effect - (1 - conversion_probability(c) / base)) < 1e-6
