@@ -108,3 +108,24 @@ def test_null_inputs_read_as_empty(spark, rules):
     df = spark.createDataFrame([(Decimal(1), "direct", "direct", None, None, None)], VISIT_DDL)
     assert label_channel(df, rules).select("sources").collect()[0][0] == "Без ссылки/ Прямой"
     assert df.select(F.coalesce(F.col("LastsignUTMSource"), F.lit(""))).collect()[0][0] == ""
+
+
+def test_literal_patterns_agree_with_regex_search(spark):
+    from itertools import product
+
+    from visitmart.functions.channels import literal_shape, pattern_test
+
+    patterns = sorted({p for r in RULES for p in r[3:] if p is not None} | {r"^\z", "a|b", r"^(a|b)", r"(a|b)\z", "", r"\z"})
+    fragments = ["", "ad", "cpc", "2gis", "google", "google_rs", "yandex", "media", "_media", "dd_", "vk", "vk.com",
+                 "vk-com", "social_b2c", "referral", "organic", "direct", "ya_direct", "a", "b", "Я"]
+    decorations = [("", ""), ("x", ""), ("", "x"), (" ", ""), ("", "\n"), ("", " "), ("X_", "_Y")]
+    values = sorted({pre + f + suf for f, (pre, suf) in product(fragments, decorations)} | {"ad\nx", "\nad", "cpcbanner"})
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    simplified = [p for p in patterns if literal_shape(p) is not None]
+    assert len(simplified) >= 10
+    cols = []
+    for i, p in enumerate(patterns):
+        cols += [pattern_test(df.v, p).alias(f"s{i}"), df.v.rlike(p).alias(f"r{i}")]
+    for row in df.select("v", *cols).collect():
+        for i, p in enumerate(patterns):
+            assert row[f"s{i}"] == row[f"r{i}"], (p, row.v)

@@ -15,6 +15,7 @@ match a newline. Matching is case-sensitive and NULL values are read as ``''``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -82,13 +83,58 @@ def _value(column: str) -> Column:
     return F.coalesce(F.col(RULE_COLUMNS[column]), F.lit(""))
 
 
+_META = set(".^$*+?()[]{}|\\")
+_SHAPE = re.compile(r"^(\^?)(?:\(([^()]*)\)|([^()]*?))((?:\\z)?)$")
+
+
+def literal_shape(pattern: str) -> tuple[bool, list[str], bool] | None:
+    """Split a pattern of the form ``[^](a|b|...)[\\z]`` (or ``a|b`` without
+    anchors) into (anchored at start, literal alternatives, anchored at end),
+    or None when the pattern uses any other regex feature."""
+    m = _SHAPE.match(pattern)
+    if not m:
+        return None
+    start, group, bare, end = m.group(1) == "^", m.group(2), m.group(3), m.group(4) == "\\z"
+    body = group if group is not None else bare
+    if group is None and "|" in body and (start or end):
+        return None
+    alternatives = body.split("|")
+    if any(_META & set(a) for a in alternatives):
+        return None
+    if any(a == "" for a in alternatives) and not (start and end and alternatives == [""]):
+        return None
+    return start, alternatives, end
+
+
+def pattern_test(value: Column, pattern: str) -> Column:
+    """True where ``pattern`` is found in ``value`` (a Java regex search).
+
+    Literal patterns, anchored or not, become ``contains``, ``startswith``,
+    ``endswith`` or equality tests, which work on Spark's UTF-8 strings
+    directly; any other pattern is evaluated with ``rlike``.
+    """
+    shape = literal_shape(pattern)
+    if shape is None:
+        return value.rlike(pattern)
+    start, alternatives, end = shape
+    if start and end:
+        return value.isin(alternatives) if len(alternatives) > 1 else value == F.lit(alternatives[0])
+    if start:
+        tests = [value.startswith(a) for a in alternatives]
+    elif end:
+        tests = [value.endswith(a) for a in alternatives]
+    else:
+        tests = [value.contains(a) for a in alternatives]
+    return reduce(lambda a, b: a | b, tests)
+
+
 def rule_passes(rule: ChannelRule) -> Column:
     """Boolean Column: does ``rule`` pass for the visit on this row?
 
     ``all`` needs every test, ``any`` at least one; a rule without tests
     passes under ``all`` and fails under ``any``.
     """
-    tests = [_value(c).rlike(p) for c, p in sorted(rule.patterns.items())]
+    tests = [pattern_test(_value(c), p) for c, p in sorted(rule.patterns.items())]
     if rule.mode == "all":
         return reduce(lambda a, b: a & b, tests) if tests else F.lit(True)
     return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
