@@ -27,7 +27,7 @@ from visitmart.operators.dimensions import reuse_size_checks
 from visitmart.session import scratch_path
 from visitmart.sources.tables import Inputs
 
-_MONTH_DIR = re.compile(r"/month=(\d{6})(?:/|$)")
+_MONTH_DIR = re.compile(r"month=(\d{6})")
 
 
 # ---------------------------------------------------------------- file system
@@ -61,16 +61,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def stored_months(spark: SparkSession, path: str) -> list[int]:
-    """Months that hold data files in a stored mart, from the file listing
-    only (no data is read)."""
-    if not path_exists(spark, path):
+    """Months with a partition folder in a stored mart, from one listing of
+    the table's top folder (no data file is listed or read)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
         return []
-    files = spark.read.schema(STORED_MART_SCHEMA).parquet(path).inputFiles()
-    months = set()
-    for f in files:
-        m = _MONTH_DIR.search(f)
-        if m:
-            months.add(int(m.group(1)))
+    months = []
+    for status in fs.listStatus(hpath):
+        m = _MONTH_DIR.fullmatch(status.getPath().getName())
+        if status.isDirectory() and m:
+            months.append(int(m.group(1)))
     return sorted(months)
 
 
@@ -232,17 +232,18 @@ def apply_range(
 
 
 def last_built_date(spark: SparkSession, target: str) -> dt.date | None:
-    """Largest Date stored in a mart, reading only its last month."""
-    months = stored_months(spark, target)
-    if not months:
-        return None
-    last = (
-        spark.read.schema(STORED_MART_SCHEMA).parquet(target)
-        .where(F.col(MONTH_COLUMN) == months[-1])
-        .agg(F.max("Date"))
-        .first()[0]
-    )
-    return last
+    """Largest Date stored in a mart, reading the newest month folders only
+    (normally just the last one)."""
+    for month in reversed(stored_months(spark, target)):
+        last = (
+            spark.read.schema(STORED_MART_SCHEMA).parquet(target)
+            .where(F.col(MONTH_COLUMN) == month)
+            .agg(F.max("Date"))
+            .first()[0]
+        )
+        if last is not None:
+            return last
+    return None
 
 
 def append_new_days(spark: SparkSession, inputs: Inputs, target: str) -> str:
