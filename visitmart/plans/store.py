@@ -184,9 +184,9 @@ def _overwrite_months(spark: SparkSession, rows: DataFrame, target: str, months:
         return
     view = f"visitmart_target_{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_MART_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE {view} ({cols}) USING parquet PARTITIONED BY ({MONTH_COLUMN}) LOCATION '{target}'"
-    )
+    location = target.replace("\\", "\\\\").replace("'", "\\'")
+    # An external table over the target: dropping it later leaves the data.
+    spark.sql(f"CREATE TABLE {view} ({cols}) USING parquet PARTITIONED BY ({MONTH_COLUMN}) LOCATION '{location}'")
     try:
         spark.sql(f"ALTER TABLE {view} RECOVER PARTITIONS")
         select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in STORED_MART_SCHEMA.fields[:-1])
