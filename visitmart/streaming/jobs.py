@@ -54,7 +54,9 @@ def visits_to_mart(
     shuffle-free plan as the batch build. The file sink's commit log under
     ``target/_spark_metadata`` makes every batch's rows appear exactly once
     across restarts (read the table with ``spark.read``, which honours it).
-    Late records land in their own month whatever their arrival time.
+    Late records land in their own month whatever their arrival time. The
+    channel rules are compiled when the query starts (restart it to apply
+    new rules); the host and goal tables are read again for every batch.
     """
     rows = mart_rows(visits, hosts, goals, rules).withColumn(MONTH_COLUMN, month_key(F.col("Date")))
     writer = (
