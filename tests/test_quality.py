@@ -59,3 +59,19 @@ def test_heavy_clients_threshold(spark):
     visits = spark.createDataFrame(rows, VISITS_SCHEMA)
     got = [(int(r.ClientID), r.visits, r.converting_visits) for r in heavy_clients_daily(Inputs(visits, None, None, None)).collect()]
     assert got == [(7, 31, 3)]
+
+
+def test_record_digest_tells_null_positions_apart(spark):
+    from visitmart.operators.records import record_digest
+
+    rows = [
+        (1, None, "x", [1, None]),
+        (1, "x", None, [None, 1]),
+        (1, "x", None, [1, None]),
+        (1, "x", None, [1, None]),
+        (1, "x", "", [1]),
+    ]
+    df = spark.createDataFrame(rows, "id INT, a STRING, b STRING, g ARRAY<BIGINT>")
+    digests = [r[0] for r in df.select(record_digest(df)).collect()]
+    assert len(set(digests)) == 4
+    assert digests[2] == digests[3]

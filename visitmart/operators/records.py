@@ -3,9 +3,10 @@
 Several reports count identical records once. Finding identical rows needs a
 shuffle; shuffling whole records (URLs can be thousands of characters) would
 move the full table. Instead each record is keyed by its VisitID and a
-SHA-256 digest of all its columns, and only the columns a report needs
-travel with the key. Identical records share the key; distinct records
-collide only with negligible probability (2^-256 per pair).
+96-bit digest of all its columns (xxHash64 and Murmur3, computed in the
+JVM), and only the columns a report needs travel with the key. Identical
+records share the key; two different copies of one visit collide with
+probability about 2^-96, and only copies of the same VisitID are compared.
 """
 
 from __future__ import annotations
@@ -14,13 +15,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _null_safe(df: DataFrame, name: str) -> list[Column]:
+    """Hash inputs for one column that tell NULL apart from every value,
+    also for NULL elements inside arrays (the hash functions skip NULLs)."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, T.ArrayType):
+        return [F.transform(c, lambda x: F.struct(x.isNull().alias("n"), x.alias("v"))), c.isNull()]
+    return [c, c.isNull()]
 
 
 def record_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """SHA-256 of the JSON form of the given columns (all by default); NULL
-    fields are written out, so NULL differs from every value."""
-    cols = list(columns or df.columns)
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    """A 96-bit digest of the given columns (all by default), NULL-aware."""
+    parts = [p for name in (columns or df.columns) for p in _null_safe(df, name)]
+    return F.struct(F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("m"))
 
 
 def distinct_records(df: DataFrame, keep: dict[str, Column | str], key: str = "VisitID") -> DataFrame:
