@@ -42,6 +42,7 @@ PAIRS = {
     "channel_rule_hits": quality.CHANNEL_RULE_HITS_SQL,
     "relabel_impact": quality.RELABEL_IMPACT_SQL,
     "mart_row_reconciliation": quality.MART_ROW_RECONCILIATION_SQL,
+    "staging_vs_mart_diff": store.STAGING_VS_MART_DIFF_SQL,
     "monthly_channel_conversions": reports.MONTHLY_CHANNEL_CONVERSIONS_SQL,
     "daily_channel_visits": reports.DAILY_CHANNEL_VISITS_SQL,
     "region_conversion_rate": reports.REGION_CONVERSION_RATE_SQL,

@@ -141,3 +141,21 @@ def test_existing_target_is_left_unchanged(spark, inputs, scratch):
     with pytest.raises(FileExistsError):
         store.build_mart(spark, inputs, target)
     assert listing() == before
+
+
+def test_staging_vs_mart_diff(spark, inputs, scratch):
+    lo, hi = dt.date(2024, 2, 1), dt.date(2024, 3, 15)
+    mart, staging = os.path.join(scratch, "m"), os.path.join(scratch, "s")
+    store.build_mart(spark, inputs, mart)
+    store.build_mart_range(spark, inputs, staging, lo, hi)
+    same = store.staging_vs_mart(spark, staging, mart, lo, hi).collect()
+    assert sorted(r.month for r in same) == [202402, 202403]
+    assert all(r.only_in_staging == 0 and r.only_in_mart == 0 and r.staging_rows == r.mart_rows > 0 for r in same)
+    other = os.path.join(scratch, "s2")
+    fewer = Inputs(inputs.visits.where(F.col("Date") != dt.date(2024, 2, 14)), inputs.hosts, inputs.goals, inputs.rules)
+    store.build_mart_range(spark, fewer, other, lo, hi)
+    diff = {r.month: r for r in store.staging_vs_mart(spark, other, mart, lo, hi).collect()}
+    lost = store.read_mart(spark, mart, "2024-02-14", "2024-02-14").count()
+    assert lost > 0
+    assert (diff[202402].only_in_mart, diff[202402].only_in_staging) == (lost, 0)
+    assert diff[202403].only_in_mart == 0

@@ -5,6 +5,7 @@
     python -m visitmart apply    --inputs DIR --target PATH --start 2024-03-10 --end 2024-04-05
     python -m visitmart append   --inputs DIR --target PATH
     python -m visitmart backfill --inputs DIR --target PATH [--max-months N]
+    python -m visitmart diff     --staging PATH --target PATH --start 2024-02-01 --end 2024-02-29 --out PATH
     python -m visitmart report   --inputs DIR --name monthly_channel_conversions --out PATH
 
 On a cluster: spark-submit --py-files visitmart.zip visitmart/__main__.py <command> ...
@@ -45,6 +46,12 @@ def parse(argv: list[str]) -> argparse.Namespace:
             s.add_argument("--end", required=True)
         if name == "backfill":
             s.add_argument("--max-months", type=int, default=None)
+    d = sub.add_parser("diff")
+    d.add_argument("--staging", required=True)
+    d.add_argument("--target", required=True)
+    d.add_argument("--start", required=True)
+    d.add_argument("--end", required=True)
+    d.add_argument("--out", required=True)
     r = sub.add_parser("report")
     r.add_argument("--inputs", required=True)
     r.add_argument("--name", required=True, choices=REPORTS)
@@ -56,6 +63,11 @@ def parse(argv: list[str]) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"visitmart-{args.command}").getOrCreate()
+    if args.command == "diff":
+        store.staging_vs_mart(spark, args.staging, args.target, args.start, args.end).write.mode(
+            "errorifexists"
+        ).parquet(args.out)
+        return 0
     if args.command == "report":
         getattr(jobs, args.name)(spark, args.inputs).write.mode(args.mode).parquet(args.out)
         return 0

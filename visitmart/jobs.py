@@ -100,6 +100,17 @@ def read_mart_date_range(
     return store.read_mart(spark, target, start, end)
 
 
+def staging_vs_mart_diff(
+    spark: SparkSession, folder: str, start: dt.date | str = "2024-02-01", end: dt.date | str = "2024-03-15"
+) -> DataFrame:
+    """Build the mart and a staging table for a range, then compare them month by month."""
+    inputs = load_inputs(spark, folder)
+    mart, staging = scratch_path(spark, "conversion-mart"), scratch_path(spark, "conversion-mart-range")
+    store.build_mart(spark, inputs, mart)
+    store.build_mart_range(spark, inputs, staging, start, end)
+    return store.staging_vs_mart(spark, staging, mart, start, end)
+
+
 def mart_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart, then verify it month by month (rows, visits, order, NULLs)."""
     target = scratch_path(spark, "conversion-mart")

@@ -387,6 +387,35 @@ def write_quarantine(spark: SparkSession, inputs: Inputs, target: str) -> str:
     return target
 
 
+def staging_vs_mart(
+    spark: SparkSession, staging: str, mart: str, start: dt.date | str, end: dt.date | str
+) -> DataFrame:
+    """Compare a staging table with the main mart over ``[start, end]``,
+    month by month, before promoting it.
+
+    Rows are matched as a multiset by a digest of their eight columns, so
+    only (month, digest, count) is shuffled. Per month: rows in the staging
+    table, rows of the mart in the range, and the rows found only on one
+    side (0 and 0 when promoting would change nothing).
+    """
+    from visitmart.operators.records import record_digest
+
+    def counted(path: str, side: str) -> DataFrame:
+        rows = read_mart(spark, path, start, end, keep_month=True)
+        return rows.groupBy(MONTH_COLUMN, record_digest(rows, MART_COLUMNS).alias("_d")).agg(
+            F.count(F.lit(1)).alias(side)
+        )
+
+    both = counted(staging, "_s").join(counted(mart, "_m"), [MONTH_COLUMN, "_d"], "full_outer")
+    s_n, m_n = F.coalesce(F.col("_s"), F.lit(0)), F.coalesce(F.col("_m"), F.lit(0))
+    return both.groupBy(F.col(MONTH_COLUMN).alias("month")).agg(
+        F.sum(s_n).cast("bigint").alias("staging_rows"),
+        F.sum(m_n).cast("bigint").alias("mart_rows"),
+        F.sum(F.greatest(s_n - m_n, F.lit(0))).cast("bigint").alias("only_in_staging"),
+        F.sum(F.greatest(m_n - s_n, F.lit(0))).cast("bigint").alias("only_in_mart"),
+    )
+
+
 # Reference SQL (DuckDB) of what the stored-mart jobs return, over the tables.
 MART_PARTITION_COUNTS_SQL = (
     MART_CTES_SQL
@@ -411,3 +440,11 @@ SELECT VisitID, Date, StartURL, site_key,
        CASE WHEN StartURL IS NULL OR StartURL = '' THEN 'no_url' ELSE 'unknown_host' END AS reason
 FROM site_keys k WHERE NOT EXISTS (SELECT 1 FROM mrf_dict h WHERE h.Host_type = k.site_key)"""
 )
+
+STAGING_VS_MART_DIFF_SQL = (
+    MART_CTES_SQL
+    + """
+SELECT CAST(year(Date) * 100 + month(Date) AS INTEGER) AS month, count(*) AS staging_rows, count(*) AS mart_rows,
+       CAST(0 AS BIGINT) AS only_in_staging, CAST(0 AS BIGINT) AS only_in_mart
+FROM mart_rows WHERE Date BETWEEN DATE '2024-02-01' AND DATE '2024-03-15' GROUP BY 1"""
+)
