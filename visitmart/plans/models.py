@@ -96,13 +96,15 @@ def conversion_propensity(
     # Every fitting stage reads the features again; materialise them once in
     # the shared checkpoint folder instead of recomputing the shuffle each time.
     feats = visit_features(inputs).checkpoint(eager=True)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     numeric = VectorAssembler(inputCols=NUMERIC, outputCol="_num")
     scaler = StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True)
     assembler = VectorAssembler(inputCols=["_num_s"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="converted", maxIter=100, regParam=0.001)
-    pipeline = Pipeline(stages=[*indexers, encoder, numeric, scaler, assembler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="converted", maxIter=50, tol=1e-5, regParam=0.001)
+    pipeline = Pipeline(stages=[indexer, encoder, numeric, scaler, assembler, lr])
     model = pipeline.fit(feats.where(F.col("Date") <= F.lit(lo)))
     scored = model.transform(feats.where(F.col("Date") >= F.lit(hi)))
     return scored.select("VisitID", vector_to_array("probability")[1].cast("double").alias("score"))
