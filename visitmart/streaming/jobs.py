@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,11 +112,9 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     for chunk in batches:
         if chunk.empty:
             continue
-        if len(chunk) > 1:
-            first = np.lexsort((chunk["_row"].to_numpy(), chunk["_file"].to_numpy()))[0]
-            chunk = chunk.iloc[[first]]
-        if best is None or (chunk["_file"].iat[0], chunk["_row"].iat[0]) < (best["_file"].iat[0], best["_row"].iat[0]):
-            best = chunk
+        first = chunk.sort_values(["_file", "_row"], kind="stable").head(1)
+        if best is None or (first["_file"].iat[0], first["_row"].iat[0]) < (best["_file"].iat[0], best["_row"].iat[0]):
+            best = first
     if best is None:
         return
     state.update((True,))
