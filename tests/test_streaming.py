@@ -38,6 +38,8 @@ def arrivals(spark, tmp_path_factory):
                 with open(os.path.join(src_dir, src), "rb") as fi, open(dst + ".tmp", "wb") as fo:
                     fo.write(fi.read())
                 os.rename(dst + ".tmp", dst)
+                # Each delivery arrives at its own time, in path order.
+                os.utime(dst, (1_700_000_000 + 60 * p, 1_700_000_000 + 60 * p))
         return inbox
 
     return inputs, publish

@@ -112,9 +112,10 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     for chunk in batches:
         if chunk.empty:
             continue
-        first = chunk.sort_values(["_file", "_row"], kind="stable").head(1)
-        if best is None or (first["_file"].iat[0], first["_row"].iat[0]) < (best["_file"].iat[0], best["_row"].iat[0]):
-            best = first
+        if len(chunk) > 1:
+            chunk = chunk.sort_values(["_file", "_row"], kind="stable").head(1)
+        if best is None or (chunk["_file"].iat[0], chunk["_row"].iat[0]) < (best["_file"].iat[0], best["_row"].iat[0]):
+            best = chunk.copy()
     if best is None:
         return
     state.update((True,))
@@ -125,6 +126,10 @@ def dedupe_visits(visits: DataFrame, target: str, checkpoint: str, available_now
     """Pass on each visit id once: the first of its records in arrival order
     (file order, then row order within a file), however late a copy comes.
 
+    Files are taken in the order the file source delivers them (by
+    modification time); within one micro-batch the copy from the first file
+    path and row wins.
+
     Seen ids are operator state keyed by VisitID, so copies in later
     micro-batches or after a restart are dropped. Within one micro-batch the
     copies of an id meet in one group and the earliest by (file, row index)
