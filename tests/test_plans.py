@@ -50,3 +50,12 @@ def test_large_dimension_is_not_broadcast(spark, inputs):
     hinted = bounded_broadcast(inputs.hosts, max_rows=10)
     assert "broadcast" not in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" in bounded_broadcast(inputs.hosts)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_monthly_write_layout_is_one_rebalance_and_a_local_sort(inputs):
+    layout = store.monthly_layout(mart_rows(inputs.visits, inputs.hosts, inputs.goals, inputs.rules))
+    plan = layout._jdf.queryExecution().executedPlan().toString()
+    initial = plan[plan.index("Initial Plan"):] if "Initial Plan" in plan else plan
+    assert initial.count("Exchange hashpartitioning(month") == 1
+    assert initial.count("Exchange") == initial.count("Exchange hashpartitioning(month") + initial.count("BroadcastExchange")
+    assert "Sort [month" in initial and "Date" in initial[initial.index("Sort [month"):][:80]
