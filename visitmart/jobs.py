@@ -129,7 +129,7 @@ def quarantine_unmatched_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Store the visit records the mart drops, with the reason, and read them back."""
     target = scratch_path(spark, "quarantine")
     store.write_quarantine(spark, load_inputs(spark, folder), target)
-    return spark.read.parquet(target).select("VisitID", "Date", "StartURL", "site_key", "reason")
+    return store.read_quarantine(spark, target)
 
 
 # ------------------------------------------------------------- visit analytics

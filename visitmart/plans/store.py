@@ -371,6 +371,16 @@ def quarantined_visits(inputs: Inputs) -> DataFrame:
     return lost.select("VisitID", "Date", "StartURL", "site_key", reason.alias("reason"))
 
 
+QUARANTINE_SCHEMA = (
+    "VisitID DECIMAL(20,0), Date DATE, StartURL STRING, site_key STRING, reason STRING, month INT"
+)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored quarantine table with its declared schema."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop(MONTH_COLUMN)
+
+
 def write_quarantine(spark: SparkSession, inputs: Inputs, target: str) -> str:
     """Store the quarantined visit records as their own table, by month."""
     if path_exists(spark, target):
