@@ -382,48 +382,25 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, inputs: Inputs, target: str) -> str:
-    """Store the quarantined visit records as their own table, by month."""
+    """Store the quarantined visit records as their own table, by month,
+    staged beside the target and moved into place when complete."""
     if path_exists(spark, target):
         raise FileExistsError(f"quarantine table already exists: {target}")
-    (
-        quarantined_visits(inputs)
-        .withColumn(MONTH_COLUMN, month_key(F.col("Date")))
-        .hint("rebalance", MONTH_COLUMN)
-        .sortWithinPartitions(MONTH_COLUMN, "Date")
-        .write.mode("errorifexists")
-        .partitionBy(MONTH_COLUMN)
-        .parquet(target)
-    )
-    return target
-
-
-def staging_vs_mart(
-    spark: SparkSession, staging: str, mart: str, start: dt.date | str, end: dt.date | str
-) -> DataFrame:
-    """Compare a staging table with the main mart over ``[start, end]``,
-    month by month, before promoting it.
-
-    Rows are matched as a multiset by a digest of their eight columns, so
-    only (month, digest, count) is shuffled. Per month: rows in the staging
-    table, rows of the mart in the range, and the rows found only on one
-    side (0 and 0 when promoting would change nothing).
-    """
-    from visitmart.operators.records import record_digest
-
-    def counted(path: str, side: str) -> DataFrame:
-        rows = read_mart(spark, path, start, end, keep_month=True)
-        return rows.groupBy(MONTH_COLUMN, record_digest(rows, MART_COLUMNS).alias("_d")).agg(
-            F.count(F.lit(1)).alias(side)
+    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    try:
+        (
+            quarantined_visits(inputs)
+            .withColumn(MONTH_COLUMN, month_key(F.col("Date")))
+            .hint("rebalance", MONTH_COLUMN)
+            .sortWithinPartitions(MONTH_COLUMN, "Date")
+            .write.mode("errorifexists")
+            .partitionBy(MONTH_COLUMN)
+            .parquet(staging)
         )
-
-    both = counted(staging, "_s").join(counted(mart, "_m"), [MONTH_COLUMN, "_d"], "full_outer")
-    s_n, m_n = F.coalesce(F.col("_s"), F.lit(0)), F.coalesce(F.col("_m"), F.lit(0))
-    return both.groupBy(F.col(MONTH_COLUMN).alias("month")).agg(
-        F.sum(s_n).cast("bigint").alias("staging_rows"),
-        F.sum(m_n).cast("bigint").alias("mart_rows"),
-        F.sum(F.greatest(s_n - m_n, F.lit(0))).cast("bigint").alias("only_in_staging"),
-        F.sum(F.greatest(m_n - s_n, F.lit(0))).cast("bigint").alias("only_in_mart"),
-    )
+        _rename(spark, staging, target)
+    finally:
+        _remove_own(spark, staging)
+    return target
 
 
 # Reference SQL (DuckDB) of what the stored-mart jobs return, over the tables.
