@@ -12,7 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.llm import bpe, html_text, lines, token_counts, token_files, warc
+from visitmart.llm import (
+    bpe,
+    contamination,
+    html_text,
+    languages,
+    lines,
+    ngram_join,
+    token_counts,
+    token_files,
+    vector_links,
+    warc,
+)
 from visitmart.session import scratch_path
 from visitmart.sources.tables import table_path
 
@@ -62,3 +73,23 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     target = scratch_path(spark, "token-files")
     return token_files.token_file_digests(spark, docs, tokenizer(WORD_BPE), target, DOCUMENT_END)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find benchmark items in all documents; see :func:`contamination.find_items`."""
+    return contamination.find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Link near-identical embeddings; see :func:`vector_links.link_vectors`."""
+    return vector_links.link_vectors(spark, read(spark, folder, "embeddings"), scratch_path(spark, "vectors"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of all documents; see :func:`languages.predict_languages`."""
+    return languages.predict_languages(read(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents with similar word 4-grams; see :func:`ngram_join.join_components`."""
+    return ngram_join.join_components(spark, read(spark, folder, "documents"), scratch_path(spark, "near-copies"))
