@@ -28,6 +28,8 @@ from visitmart.llm.words import ascii_words, shingle_hashes, sorted_sets, text_s
 
 BITS = 512
 """Size of the parity bitmap that bounds the difference of two sets from below."""
+WIDE_BITS = 4096
+"""Size of a second bitmap, for sets that the first one leaves as candidates."""
 BLOCK_SETS = 4096
 """Sets of one index token that are compared in one task; longer lists are cut into blocks."""
 MAX_COMMON = 500_000
@@ -42,6 +44,23 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return sorted_sets(hashes, owner, len(texts))
 
 
+def parity_bitmaps(values: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+    """A row of bytes per set: bit i is the parity of its shingles hashed to i.
+
+    Two rows differ in at most as many bits as the sets differ in shingles.
+    """
+    n, shift = len(offsets) - 1, np.uint64(64 - (bits.bit_length() - 1))
+    place = (values * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
+    parity = np.bincount(np.repeat(np.arange(n), np.diff(offsets)) * bits + place, minlength=n * bits) & 1
+    return np.packbits(parity.astype(bool).reshape(-1, bits), axis=1)
+
+
+def within_reach(differing: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with ``both`` shingles in sum may be similar although at
+    least ``differing`` of them are in only one set."""
+    return differing * (100 + percent) <= (100 - percent) * both
+
+
 def common_shingles(docs: DataFrame, words: int, local_min: int = 4, batch: int = 4_000_000) -> np.ndarray:
     """Shingles that many documents share, the most frequent last.
 
@@ -94,9 +113,7 @@ def profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> D
                     near = np.minimum(np.searchsorted(known, values), len(known) - 1)
                     late = np.where(known[near] == values, place[near], 0)
                 ordered = values[np.lexsort((values, late, owner))]
-                bits = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(55)).astype(np.int64)
-                parity = np.bincount(owner * BITS + bits, minlength=len(part) * BITS) & 1
-                bitmaps = np.packbits(parity.astype(bool).reshape(-1, BITS), axis=1)
+                bitmaps = parity_bitmaps(values, offsets, BITS)
                 ends = offsets[:-1] + np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
                 rows = []
                 for i, (a, b, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends.tolist())):
@@ -136,7 +153,7 @@ def _pairs_in_lists(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple
         a, b = left[keep], right[keep]
         differing = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
         both = sizes[a] + sizes[b]
-        near = differing * (100 + percent) <= (100 - percent) * both
+        near = within_reach(differing, both, percent)
         yield a[near], b[near], differing[near] / both[near]
         distance += 1
 
@@ -216,6 +233,35 @@ def similar(words: int, percent: int):
     return check
 
 
+def sketch(words: int):
+    """Column function: size and wide bitmap of a text's shingle set."""
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("bitmap", T.BinaryType())])
+
+    @F.arrow_udf(schema)
+    def describe(texts: pa.Array) -> pa.Array:
+        sizes, bitmaps = [], []
+        for part in text_slices(texts):
+            values, offsets = shingle_sets(part, words)
+            sizes += np.diff(offsets).tolist()
+            bitmaps += [row.tobytes() for row in parity_bitmaps(values, offsets, WIDE_BITS)]
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(bitmaps, pa.binary())], ["n", "bitmap"])
+
+    return describe
+
+
+def maybe_similar(percent: int):
+    """Column function: whether two sketches leave a similarity possible."""
+
+    @F.arrow_udf(T.BooleanType())
+    def compare(n: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
+        a, b = (
+            np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint64).reshape(-1, WIDE_BITS // 64) for x in (first, second)
+        )
+        return pa.array(within_reach(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64), n.to_numpy(), percent))
+
+    return compare
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id`` and ``text`` of the documents listed in ``ids``.
 
@@ -272,7 +318,7 @@ def join_components(spark: SparkSession, docs: DataFrame, folder: str, words: in
     lists.write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
     needed = sets.join(lists.select("group").distinct(), "group", "left_semi").select(F.col("set_id").alias("id"))
-    texts_of(docs, needed).write.parquet(f"{folder}/texts")
+    texts_of(docs, needed).withColumn("sketch", sketch(words)("text")).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     def expanded(components: DataFrame | None) -> DataFrame:
@@ -293,9 +339,15 @@ def join_components(spark: SparkSession, docs: DataFrame, folder: str, words: in
         )
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.join(first, "a").join(second, "b")
+        def sides(column: str) -> list[DataFrame]:
+            return [texts.select(F.col("id").alias(s), F.col(column).alias(f"{column}_{s}")) for s in "ab"]
+
+        first, second = sides("sketch")
+        size = F.col("sketch_a.n") + F.col("sketch_b.n")
+        possible = maybe_similar(percent)(size, F.col("sketch_a.bitmap"), F.col("sketch_b.bitmap"))
+        left = pairs.join(first, "a").join(second, "b").where(possible).select("a", "b")
+        first, second = sides("text")
+        both = left.join(first, "a").join(second, "b")
         both.where(similar(words, percent)("text_a", "text_b")).select("a", "b").write.parquet(f"{folder}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{folder}/{name}")
 

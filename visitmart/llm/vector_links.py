@@ -29,6 +29,8 @@ BLOCK = 4096
 DIRECT = 1 << 16
 """Node pairs with at most this many pairs of vectors are compared at once."""
 SLACK = 1e-9
+TOP_RADIUS = 0.5
+"""Radius of the first level of nodes in a block; each further level halves it."""
 
 
 def cover(vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -139,19 +141,59 @@ def _near_children(left: list[Node], right: list[Node], far: float, same: bool)
     return [(left[i], right[j]) for i, j in zip(*np.nonzero(np.triu(near) if same else near))]
 
 
-def compare(blocks: list[dict], cosine: float) -> pa.RecordBatch:
-    """Links inside one block, or between two: ``id``, ``n_links``, ``lowest``."""
-    ids = np.concatenate([np.frombuffer(b["ids"], dtype=np.int64) for b in blocks])
-    links = Links(np.concatenate([np.frombuffer(b["copies"], dtype=np.int64) for b in blocks]))
-    trees = []
-    for b in blocks:
-        vectors = np.frombuffer(b["vectors"], dtype=np.float64).reshape(-1, b["dim"])
-        trees.append(Node(vectors, np.arange(len(vectors)), vectors[0], 2.0))
-    if len(trees) == 1:
-        traverse(trees[0], trees[0], links, 0, cosine)
-    else:
-        for a, b in _near_children(trees[0].children, trees[1].children, math.sqrt(2 - 2 * cosine), False):
-            traverse(a, b, links, len(trees[0].rows), cosine)
+def top_nodes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First level of a block's tree: (order of the rows, first row and radius
+    of each node). In that order, every node starts with its centre."""
+    centres, owner = cover(vectors, TOP_RADIUS)
+    is_centre = np.zeros(len(vectors), dtype=bool)
+    is_centre[centres] = True
+    order = np.lexsort((~is_centre, owner))
+    starts = np.searchsorted(owner[order], np.arange(len(centres)))
+    apart = np.sqrt(np.maximum(0.0, 2 - 2 * np.einsum("ij,ij->i", vectors, vectors[centres[owner]])))
+    apart[centres] = 0.0
+    return order, starts, np.maximum.reduceat(apart[order], starts)
+
+
+class Block:
+    """Vectors of one block in the order of their nodes."""
+
+    def __init__(self, row: dict):
+        self.ids = np.frombuffer(row["ids"], dtype=np.int64)
+        self.copies = np.frombuffer(row["copies"], dtype=np.int64)
+        self.vectors = np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(self.ids), -1)
+        self.starts = np.frombuffer(row["starts"], dtype=np.int64)
+        self.radii = np.frombuffer(row["radii"], dtype=np.float64)
+        self.ends = np.append(self.starts[1:], len(self.ids))
+        self.centres = self.vectors[self.starts].astype(np.float32)
+        self.nodes: dict[int, Node] = {}
+
+    def node(self, i: int) -> Node:
+        if i not in self.nodes:
+            rows = np.arange(self.starts[i], self.ends[i])
+            self.nodes[i] = Node(self.vectors, rows, self.vectors[rows[0]], TOP_RADIUS)
+        return self.nodes[i]
+
+
+def compare(rows: list[dict], cosine: float) -> pa.RecordBatch:
+    """Links inside one block, or between two: ``id``, ``n_links``, ``lowest``.
+
+    Nodes of the first level are tested in single precision, with a margin that
+    covers its rounding; whatever is left is computed in double precision.
+    """
+    blocks = [Block(row) for row in rows]
+    a, b = blocks[0], blocks[-1]
+    ids = np.concatenate([x.ids for x in blocks])
+    links = Links(np.concatenate([x.copies for x in blocks]))
+    shift = 0 if a is b else len(a.ids)
+    reach = (b.radii + (math.sqrt(2 - 2 * cosine) + 1e-3)).astype(np.float32)
+    for start in range(0, len(a.starts), 512):
+        part = slice(start, start + 512)
+        near = a.centres[part] @ b.centres.T
+        widest = a.radii[part].max() + reach
+        for i, j in np.argwhere(near >= 1 - widest * widest / 2).tolist():
+            i += start
+            if a is not b or i < j or (i == j and a.ends[i] - a.starts[i] > 1):
+                traverse(a.node(i), b.node(j), links, shift, cosine)
     lowest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(lowest, links.group, ids)
     found = np.flatnonzero(links.counts)
@@ -236,15 +278,17 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, folder: str, cosine: f
         for batch in batches:
             for row in batch.to_pylist():
                 rows = row.pop("rows")
-                row["ids"] = np.array([r["id"] for r in rows], dtype=np.int64).tobytes()
-                row["copies"] = np.array([r["copies"] for r in rows], dtype=np.int64).tobytes()
-                row["vectors"] = b"".join(r["unit"] for r in rows)
+                vectors = np.frombuffer(b"".join(r["unit"] for r in rows)).reshape(len(rows), -1)
+                order, starts, radii = top_nodes(vectors)
+                row["ids"] = np.array([r["id"] for r in rows], dtype=np.int64)[order].tobytes()
+                row["copies"] = np.array([r["copies"] for r in rows], dtype=np.int64)[order].tobytes()
+                row["vectors"], row["starts"], row["radii"] = vectors[order].tobytes(), starts.tobytes(), radii.tobytes()
                 yield pa.RecordBatch.from_pylist([row], pa.schema(
                     [("dim", pa.int32()), ("cell", pa.int64()), ("block", pa.string())]
-                    + [(name, pa.binary()) for name in ("ids", "copies", "vectors")]
+                    + [(name, pa.binary()) for name in ("ids", "copies", "vectors", "starts", "radii")]
                 ))
 
-    packed = "dim int, cell long, block string, ids binary, copies binary, vectors binary"
+    packed = "dim int, cell long, block string, ids binary, copies binary, vectors binary, starts binary, radii binary"
     gathered.mapInArrow(pack, packed).write.parquet(f"{folder}/blocks")
     stored = spark.read.parquet(f"{folder}/blocks")
 
