@@ -100,8 +100,6 @@ def test_bad_rule_tables_are_rejected(spark):
     dup = spark.createDataFrame([RULES[0], RULES[0]], RULES_DDL)
     with pytest.raises(ValueError):
         rules_from_frame(dup)
-    with pytest.raises(ValueError):
-        rules_from_frame(spark.createDataFrame(RULES, RULES_DDL), max_rules=5)
 
 
 def test_null_inputs_read_as_empty(spark, rules):

@@ -109,7 +109,7 @@ def test_forecast_matches_least_squares(inputs):
     for key, r in fc.items():
         y = np.array([conv.get((*key, m), 0) for m in months], dtype=float)
         slope, intercept = np.polyfit(np.arange(len(months)), y, 1)
-        assert r.month == 202501 and r.history_months == 12
+        assert r.month == 202501 and r.history_months == 24
         assert abs(r.trend - slope) < 1e-9 and abs(r.mean - y.mean()) < 1e-9
         assert abs(r.forecast - max(0.0, intercept + slope * len(months))) < 1e-9
 

@@ -27,10 +27,6 @@ from visitmart.schemas import RULE_COLUMNS
 
 MODES = ("all", "any")
 
-# A rule table is configuration; refuse one large enough to suggest that
-# data was passed by mistake.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class ChannelRule:
@@ -56,15 +52,9 @@ class ChannelRule:
         return replace(self, patterns=patterns)
 
 
-def rules_from_frame(rules: DataFrame, max_rules: int = MAX_RULES) -> list[ChannelRule]:
-    """Read a ``channel_rules`` DataFrame into an ordered list of rules.
-
-    Only ``max_rules + 1`` rows are ever fetched, so a wrong input fails fast
-    instead of flooding the driver.
-    """
-    rows = rules.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"channel rule table has more than {max_rules} rows")
+def rules_from_frame(rules: DataFrame) -> list[ChannelRule]:
+    """Read a ``channel_rules`` DataFrame into an ordered list of rules."""
+    rows = rules.collect()
     out = []
     seen = set()
     for r in rows:
@@ -84,14 +74,14 @@ def _value(column: str) -> Column:
 
 
 _META = set(".^$*+?()[]{}|\\")
-_SHAPE = re.compile(r"^(\^?)(?:\(([^()]*)\)|([^()]*?))((?:\\z)?)$")
+_SHAPE = re.compile(r"^(\^?)(?:\(([^()]*)\)|([^()]*?))((?:\\z)?)")
 
 
 def literal_shape(pattern: str) -> tuple[bool, list[str], bool] | None:
     """Split a pattern of the form ``[^](a|b|...)[\\z]`` (or ``a|b`` without
     anchors) into (anchored at start, literal alternatives, anchored at end),
     or None when the pattern uses any other regex feature."""
-    m = _SHAPE.match(pattern)
+    m = _SHAPE.fullmatch(pattern)
     if not m:
         return None
     start, group, bare, end = m.group(1) == "^", m.group(2), m.group(3), m.group(4) == "\\z"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,13 +20,12 @@ def parse_date(value: dt.date | str, name: str = "date") -> dt.date:
     if isinstance(value, dt.date):
         return value
     if isinstance(value, str):
-        try:
-            parsed = dt.date.fromisoformat(value.strip())
-        except ValueError as exc:
-            raise ValueError(f"{name} is not a YYYY-MM-DD date: {value!r}") from exc
-        if len(value.strip()) != 10:
-            raise ValueError(f"{name} is not a YYYY-MM-DD date: {value!r}")
-        return parsed
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+            try:
+                return dt.date.fromisoformat(value)
+            except ValueError:
+                pass
+        raise ValueError(f"{name} is not a YYYY-MM-DD date: {value!r}")
     raise ValueError(f"{name} is not a date: {value!r}")
 
 

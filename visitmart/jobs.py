@@ -323,9 +323,9 @@ def daily_region_traffic_anomalies(spark: SparkSession, folder: str) -> DataFram
 
 
 def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
-    from visitmart.sources.tables import stream_visits
+    from visitmart.sources.tables import VISITS, stream_visits, table_path
 
-    return stream_visits(spark, folder, file_glob="visits.parquet")
+    return stream_visits(spark, table_path(folder, VISITS))
 
 
 def _run_to_end(query) -> None:

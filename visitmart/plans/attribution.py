@@ -119,11 +119,8 @@ def markov_attribution(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOALS) -
     effect, and the conversions credited to it in proportion to the
     removal effects."""
     steps = client_steps(inputs, tracked)
-    # States are the rule labels plus three, so the matrix has a known bound.
-    bound = (len(as_rules(inputs.rules)) + 3) ** 2
-    rows = transition_counts(steps).limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} channel transitions; labels outside the rule table?")
+    # At most one row per pair of states: the rule labels plus three.
+    rows = transition_counts(steps).collect()
     spark = inputs.visits.sparkSession
     schema = "sources STRING, last_touch_conversions BIGINT, removal_effect DOUBLE, attributed_conversions DOUBLE"
     counts = {(r.from_state, r.to_state): int(r.transitions) for r in rows}

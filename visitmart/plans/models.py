@@ -110,12 +110,12 @@ def conversion_propensity(
     return scored.select("VisitID", vector_to_array("probability")[1].cast("double").alias("score"))
 
 
-def conversion_forecast(mart: DataFrame, history_months: int = 12) -> DataFrame:
+def conversion_forecast(mart: DataFrame, history_months: int | None = None) -> DataFrame:
     """Forecast next month's distinct converting visits per channel and
     region from the mart.
 
-    Per (channel, region) series, over the last ``history_months`` months of
-    the mart (missing months count 0), a least-squares line is fitted from
+    Per (channel, region) series, over all months of the mart, or its last
+    ``history_months``, (missing months count 0), a least-squares line is fitted from
     the five sums of ``x``, ``y``, ``xy`` and ``x^2`` in one aggregation; the
     forecast is the line at the next month, floored at 0, together with the
     series' mean for reference.
@@ -135,7 +135,7 @@ def conversion_forecast(mart: DataFrame, history_months: int = 12) -> DataFrame:
     lo, hi = per_month.agg(F.min("month"), F.max("month")).first()
     if lo is None:
         return spark.createDataFrame([], schema)
-    months = month_range(dt.date(lo // 100, lo % 100, 1), dt.date(hi // 100, hi % 100, 1))[-history_months:]
+    months = month_range(dt.date(lo // 100, lo % 100, 1), dt.date(hi // 100, hi % 100, 1))[-(history_months or 0) :]
     last = months[-1]
     nxt = last + 89 if last % 100 == 12 else last + 1
     conv = per_month.where(F.col("month").isin(months))

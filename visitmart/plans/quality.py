@@ -399,10 +399,6 @@ FROM channels c JOIN alt a USING (record_no) GROUP BY ALL"""
 )
 
 
-# A goal catalog is configuration-sized; refuse one that is not.
-MAX_GOAL_IDS = 100_000
-
-
 def mart_row_reconciliation(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOALS) -> DataFrame:
     """Per month: visit records, records matching a host, (record, host row)
     pairs, the mart rows expected by the row law, the rows the mart plan
@@ -412,20 +408,17 @@ def mart_row_reconciliation(inputs: Inputs, tracked: Iterable[int] = TRACKED_GOA
     contributes ``sum(max(1, catalog rows of g))`` over its tracked goals g,
     or ``max(1, catalog rows of 0)`` without one. Host multiplicities come
     from a broadcast count per host key; goal multiplicities are read into a
-    literal map (the catalog is small and bounded).
+    literal map of the tracked ids and 0.
     """
     from visitmart.plans.mart import mart_rows
 
     ids = [int(i) for i in tracked]
     goal_counts = (
-        inputs.goals.where(F.col("Goal_id").isNotNull())
+        inputs.goals.where(F.col("Goal_id").isin([0, *ids]))
         .groupBy("Goal_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_GOAL_IDS + 1)
         .collect()
     )
-    if len(goal_counts) > MAX_GOAL_IDS:
-        raise ValueError(f"goal catalog has more than {MAX_GOAL_IDS} ids")
     mult = {int(r.Goal_id): int(r.n) for r in goal_counts}
     tracked_mult = {g: mult.get(g, 1) for g in ids}
     weight = F.create_map(*[v for g, n in tracked_mult.items() for v in (F.lit(g), F.lit(n))])

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import month_key, month_of, month_range, parse_date
+from visitmart.plans.changes import change_mart, finish_changes
 from visitmart.plans.mart import MART_CTES_SQL, mart_rows, visits_in_date_range
 from visitmart.schemas import MART_COLUMNS, MONTH_COLUMN, STORED_MART_SCHEMA
 from visitmart.operators.channels import as_rules
 from visitmart.operators.dimensions import reuse_size_checks
-from visitmart.session import scratch_path
 from visitmart.sources.tables import Inputs
 
 _MONTH_DIR = re.compile(r"month=(\d{6})")
@@ -207,27 +207,22 @@ def apply_range(
     are replaced by freshly built ones, every other row is kept.
 
     Only the months the range touches are rewritten. Their new content (kept
-    out-of-range rows plus fresh rows) is first staged completely as its own
-    table in the shared scratch folder, then swapped in. Rerunning after a
-    failure recomputes the same content, so the result does not depend on
-    where the earlier run stopped.
+    out-of-range rows plus fresh rows) is first stored completely, then swapped
+    in month by month. A rerun after a stop finishes an open swap before it
+    reads the mart, so no kept row is lost.
     """
     lo, hi = parse_date(start, "start"), parse_date(end, "end")
     if lo > hi:
         return target
+    finish_changes(spark, target)
     months = month_range(lo, hi)
     fresh = with_month(mart_rows(visits_in_date_range(inputs.visits, lo, hi), inputs.hosts, inputs.goals, inputs.rules))
     kept = (
         read_mart(spark, target, keep_month=True)
         .where(F.col(MONTH_COLUMN).isin(months) & ~F.col("Date").between(F.lit(lo), F.lit(hi)))
     )
-    staged_path = scratch_path(spark, "apply-range")
-    try:
-        _write(fresh.unionByName(kept), staged_path, "errorifexists")
-        staged = spark.read.schema(STORED_MART_SCHEMA).parquet(staged_path)
-        _overwrite_months(spark, staged, target, months)
-    finally:
-        _remove_own(spark, staged_path)
+    rows = fresh.unionByName(kept)
+    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"), replaced_months=months)
     return target
 
 
@@ -250,15 +245,24 @@ def append_new_days(spark: SparkSession, inputs: Inputs, target: str) -> str:
     """Append the mart rows of visits dated after the mart's last built date.
 
     Nothing else changes, and a second run finds no later dates and adds
-    nothing. An empty or missing mart takes all dates.
+    nothing. An empty or missing mart takes all dates. Days that a stopped run
+    left half added are completed first.
     """
+    finish_changes(spark, target)
     d0 = last_built_date(spark, target)
     visits = inputs.visits if d0 is None else inputs.visits.where(F.col("Date") > F.lit(d0))
     rows = mart_rows(visits, inputs.hosts, inputs.goals, inputs.rules)
-    _write(rows, target, "append")
+    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"))
     return target
 
 
+def append_batch(rows: DataFrame, target: str, name: str) -> None:
+    """Add mart rows to ``target`` once per ``name``, in the mart's own layout."""
+    spark = rows.sparkSession
+    finish_changes(spark, target)
+    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"), name=name)
+
+
 PROGRESS_DIR = "_backfill_progress"
 
 
@@ -307,19 +311,6 @@ def resume_monthly_backfill(
             _overwrite_months(spark, with_month(rows), target, [m])
             _record_finished(spark, target, m)
     return target
-    done = finished_months(spark, target)
-    todo = [m for m in month_range(bounds[0], bounds[1]) if m not in done]
-    if max_months is not None:
-        todo = todo[:max_months]
-    for m in todo:
-        first = dt.date(m // 100, m % 100, 1)
-        last = dt.date(m // 100 + (m % 100 == 12), m % 100 % 12 + 1, 1) - dt.timedelta(days=1)
-        rows = mart_rows(visits_in_date_range(inputs.visits, first, last), inputs.hosts, inputs.goals, inputs.rules)
-        _overwrite_months(spark, with_month(rows), target, [m])
-        spark.createDataFrame([(m, dt.datetime.now())], "month INT, finished_at TIMESTAMP").coalesce(1).write.mode(
-            "append"
-        ).parquet(progress)
-    return target
 
 
 # ---------------------------------------------------------------- checks

@@ -7,7 +7,6 @@ reach the Parquet reader (``ReadSchema`` / ``PushedFilters``).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +54,12 @@ def stream_visits(
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` if present,
-    else the folder ``name``."""
-    candidate = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("/", "file:")) and not os.path.exists(candidate.removeprefix("file:")):
-        return os.path.join(folder, name)
-    return candidate
+    else the folder ``name``. Works on any file system Spark can reach."""
+    context = SparkSession.active().sparkContext
+    candidate = f"{folder.rstrip('/')}/{name}.parquet"
+    path = context._jvm.org.apache.hadoop.fs.Path(candidate)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+    return candidate if found else f"{folder.rstrip('/')}/{name}"
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ disk rather than the executor heap.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,10 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from visitmart.functions.channels import channel_label
-from visitmart.functions.dates import month_key
 from visitmart.operators.channels import as_rules
+from visitmart.plans.changes import MartFiles
 from visitmart.plans.mart import MART_CTES_SQL, mart_rows
-from visitmart.schemas import MONTH_COLUMN, VISITS_SCHEMA
+from visitmart.plans.store import append_batch
+from visitmart.schemas import VISITS_SCHEMA
 
 VISIT_COLUMNS = [f.name for f in VISITS_SCHEMA.fields]
 
@@ -50,23 +52,21 @@ def visits_to_mart(
     """Append the mart rows of each arriving visit record to ``target``,
     partitioned by month.
 
-    The dimensions are static and broadcast; each micro-batch runs the same
-    shuffle-free plan as the batch build. The file sink's commit log under
-    ``target/_spark_metadata`` makes every batch's rows appear exactly once
-    across restarts (read the table with ``spark.read``, which honours it).
-    Late records land in their own month whatever their arrival time. The
-    channel rules are compiled when the query starts (restart it to apply
-    new rules); the host and goal tables are read again for every batch.
+    Each micro-batch is stored in the mart's own monthly layout and takes
+    effect once, also when it is replayed after a restart, so batch jobs can
+    maintain the same mart. Late records land in their own month whatever their
+    arrival time. The channel rules are compiled when the query starts (restart
+    it to apply new rules); the host and goal tables are read again for every
+    batch.
     """
-    rows = mart_rows(visits, hosts, goals, rules).withColumn(MONTH_COLUMN, month_key(F.col("Date")))
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(MONTH_COLUMN)
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, available_now)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    MartFiles(visits.sparkSession, target).make_dir(target)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, target, f"stream-{stream}-{batch_id}")
+
+    rows = mart_rows(visits, hosts, goals, rules)
+    return _start(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), available_now)
 
 
 def hourly_channel_visits(
@@ -171,7 +171,7 @@ def daily_counts_watermarked(
     days are the calendar days of the visit's own clock.
     """
     tz = visits.sparkSession.conf.get("spark.sql.session.timeZone")
-    event_time = F.to_utc_timestamp(F.col("DateTime").cast("timestamp"), tz)
+    event_time = F.from_utc_timestamp(F.col("DateTime").cast("timestamp"), tz)
     labelled = visits.select(event_time.alias("_t"), channel_label(as_rules(rules)).alias("sources"), "VisitID")
     counts = (
         labelled.withWatermark("_t", lateness)
