@@ -79,3 +79,31 @@ def test_malformed_dates_are_refused(text):
 
 def test_a_pattern_ending_in_a_newline_keeps_it():
     assert literal_shape("abc\n") == (False, ["abc\n"], False)
+
+
+def test_promotion_writes_exactly_the_staged_rows(spark, inputs, scratch):
+    target, staging = f"{scratch}/mart", f"{scratch}/staging"
+    store.build_mart(spark, inputs, target)
+    few = Inputs(inputs.visits.where("Date = '2024-03-12'"), inputs.hosts, inputs.goals, inputs.rules)
+    store.build_mart(spark, few, staging)
+    before = store.read_mart(spark, target)
+    want = rows_of(before.where("Date not between '2024-03-10' and '2024-04-05'").union(store.read_mart(spark, staging)))
+    with pytest.raises(ValueError):
+        store.promote_staging(spark, staging, target, "2024-03-13", "2024-04-05")
+    for _ in range(2):
+        store.promote_staging(spark, staging, target, "2024-03-10", "2024-04-05")
+        assert rows_of(store.read_mart(spark, target)) == want
+
+
+def test_catalog_mart_is_built_by_name(spark, inputs):
+    for name, table in zip("vhgr", (inputs.visits, inputs.hosts, inputs.goals, inputs.rules)):
+        table.createOrReplaceTempView(f"named_{name}")
+    names = [f"named_{name}" for name in "vhgr"]
+    target = store.build_catalog_mart(spark, *names, "named_mart")
+    try:
+        found = spark.table(target).drop("month")
+        assert rows_of(found) == rows_of(jobs.conversion_mart_rows(spark, data_dir("sf0.001")))
+        with pytest.raises(FileExistsError):
+            store.build_catalog_mart(spark, *names, target)
+    finally:
+        spark.sql(f"DROP TABLE {target}")

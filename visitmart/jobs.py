@@ -325,7 +325,11 @@ def daily_region_traffic_anomalies(spark: SparkSession, folder: str) -> DataFram
 def _stream_source(spark: SparkSession, folder: str) -> DataFrame:
     from visitmart.sources.tables import VISITS, stream_visits, table_path
 
-    return stream_visits(spark, table_path(folder, VISITS))
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table_path(folder, VISITS))
+    if path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        return stream_visits(spark, folder, file_glob=path.getName())
+    return stream_visits(spark, path.toString())
 
 
 def _run_to_end(query) -> None:

@@ -226,6 +226,46 @@ def apply_range(
     return target
 
 
+def promote_staging(
+    spark: SparkSession, staging: str, target: str, start: dt.date | str, end: dt.date | str
+) -> str:
+    """Put a checked staging table live: its rows replace those of the mart
+    ``target`` dated in ``[start, end]``, exactly as they are staged.
+
+    A staging table with other columns or with a row dated outside the range is
+    refused before anything changes. It is only read, so it stays available
+    until the mart is complete and after. An empty one empties the range.
+    """
+    lo, hi = parse_date(start, "start"), parse_date(end, "end")
+    if set(MART_COLUMNS) - set(spark.read.option("basePath", staging).parquet(staging).columns):
+        raise ValueError(f"{staging} lacks columns of the mart")
+    in_range = F.col("Date").between(F.lit(lo), F.lit(hi))
+    staged = read_mart(spark, staging)
+    if staged.where(~F.coalesce(in_range, F.lit(False))).limit(1).count():
+        raise ValueError(f"{staging} has rows dated outside {lo} to {hi}")
+    if lo > hi:
+        return target
+    finish_changes(spark, target)
+    months = month_range(lo, hi)
+    kept = read_mart(spark, target, keep_month=True).where(F.col(MONTH_COLUMN).isin(months) & ~in_range)
+    rows = staged.unionByName(kept.select(*MART_COLUMNS))
+    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"), replaced_months=months)
+    return target
+
+
+def build_catalog_mart(spark: SparkSession, visits: str, hosts: str, goals: str, rules: str, target: str) -> str:
+    """Build the mart from named catalog tables into the new table ``target``.
+
+    Fails if a table or view of that name exists. Spark registers the table
+    only after all its rows are stored, so a failed build leaves none behind.
+    """
+    rows = mart_rows(*map(spark.table, (visits, hosts, goals, rules)))
+    if spark.catalog.tableExists(target):
+        raise FileExistsError(f"table or view already exists: {target}")
+    monthly_layout(rows).write.mode("errorifexists").partitionBy(MONTH_COLUMN).saveAsTable(target)
+    return target
+
+
 def last_built_date(spark: SparkSession, target: str) -> dt.date | None:
     """Largest Date stored in a mart, reading the newest month folders only
     (normally just the last one)."""
