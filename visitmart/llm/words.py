@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 """Text handled at a time inside a task, which bounds its working memory."""
+BATCH_WORDS = 20_000
+"""Words encoded at a time, for the same reason."""
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -112,7 +115,8 @@ class WordwiseEncoder:
     (ids, number of ids of each string). Texts are cut at single spaces:
 
     * ``spaces="dropped"``: the tokenizer ignores white space, so words are
-      encoded as they are;
+      encoded as they are, and a full stop or comma after a letter is a word
+      of its own;
     * ``spaces="kept"``: a word takes the space before it, as in byte-level
       tokenizers. A text with other runs of white space around a space is
       encoded in one piece, since such runs are split by other rules;
@@ -126,7 +130,7 @@ class WordwiseEncoder:
         self,
         encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         spaces: str | None,
-        limit: int = 400_000,
+        limit: int = 500_000,
     ):
         self.encode_words = encode_words
         self.spaces = spaces
@@ -134,16 +138,21 @@ class WordwiseEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encoded(self, strings: list[str]) -> list[bytes]:
-        ids, counts = self.encode_words(strings)
-        packed = np.ascontiguousarray(ids, dtype="<u4").tobytes()
-        ends = (np.cumsum(counts) * 4).tolist()
-        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+        found: list[bytes] = []
+        for start in range(0, len(strings), BATCH_WORDS):
+            ids, counts = self.encode_words(strings[start : start + BATCH_WORDS])
+            packed = np.ascontiguousarray(ids, dtype="<u4").tobytes()
+            ends = (np.cumsum(counts) * 4).tolist()
+            found += [packed[a:b] for a, b in zip([0, *ends], ends)]
+        return found
 
     def _table(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """(code of each piece, offsets of each text's pieces, ids by code)"""
         if self.spaces is None:
             whole = self._encoded(texts.to_pylist())
             return np.arange(len(texts)), np.arange(len(texts) + 1), whole
+        if self.spaces == "dropped":
+            texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), "([A-Za-z])([.,])", r"\1 \2")
         parts = pc.split_pattern(texts, " ")
         offsets = np.asarray(parts.offsets).astype(np.int64)
         flat = parts.flatten()
@@ -199,12 +208,18 @@ def library_encoder(path: str) -> WordwiseEncoder:
     return _ENCODERS[path]
 
 
+LETTERS_DIGITS_OTHERS = r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+"""End of a split pattern that keeps letters, digits and other characters apart
+and leaves white space out."""
+
+
 def space_rule(config: dict) -> str | None:
     """How a ``tokenizers`` file treats single spaces; see WordwiseEncoder."""
     pre = config.get("pre_tokenizer") or {}
     first = (pre.get("pretokenizers") or [{}])[0]
-    plain = not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in config.get("added_tokens", []))
-    if plain and first.get("behavior") == "Removed" and first.get("invert") and r"\s" in str(first.get("pattern")):
+    plain = not any(set(" .,\n") & {*t["content"]} or t["lstrip"] or t["rstrip"] for t in config.get("added_tokens", []))
+    pattern = (first.get("pattern") or {}).get("Regex", "")
+    if plain and first.get("behavior") == "Removed" and first.get("invert") and pattern.endswith(LETTERS_DIGITS_OTHERS):
         return "dropped"
     if plain and pre.get("type") == "ByteLevel" and pre.get("use_regex") and not pre.get("add_prefix_space"):
         return "kept" if not config.get("normalizer") else None
@@ -221,19 +236,13 @@ def _tokenizers(path: str) -> WordwiseEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_words(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        return np.array(found.ids, dtype=np.uint32), np.bincount(
-            np.array(found.word_ids, dtype=np.int64), minlength=len(strings)
-        )
-
     def encode_texts(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch(strings, add_special_tokens=False)]
-        return np.array([i for x in ids for i in x], dtype=np.uint32), np.array([len(x) for x in ids], dtype=np.int64)
+        ids = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     with open(path, encoding="utf-8") as f:
         spaces = space_rule(json.load(f))
-    return WordwiseEncoder(encode_words if spaces else encode_texts, spaces)
+    return WordwiseEncoder(encode_texts, spaces)
 
 
 def _sentencepiece(path: str) -> WordwiseEncoder:
