@@ -5,10 +5,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from visitmart.llm import bpe, token_counts, token_files
+from visitmart.llm.words import library_encoder
 
 
 def encoded(tokenizer_dir, name, texts):
@@ -31,6 +33,20 @@ def test_round_trip_equals_the_library(docs, no_docs, texts, tokenizer_dir):
     assert bpe.round_trip_digests(no_docs, path).count() == 0
 
 
+def test_long_pieces_equal_the_library(tokenizer_dir):
+    strings = ["ab" * 400, " " * 700 + "x", "日本語" * 200, "=-" * 300, "<|endoftext|>" * 2 + "z" * 257, "", "short"]
+    _, want = encoded(tokenizer_dir, "byte_bpe_50k.json", strings)
+    ids, counts = bpe.PrefixEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json")).encode_words(strings)
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(i) for i in want]
+
+
+def test_words_next_to_punctuation_equal_the_library(tokenizer_dir):
+    strings = ["One.two,\nTHREE., a.) b,c 'S. x.'s", "é.e\u0301, Σ.a,Σ", "a.<|endoftext|>,b 1.2,3", ""]
+    _, want = encoded(tokenizer_dir, "word_bpe_49k.json", strings)
+    (found,) = library_encoder(os.path.join(tokenizer_dir, "word_bpe_49k.json")).encode(pa.array(strings))
+    assert found[0].tolist() == sum(want, []) and np.diff(found[1]).tolist() == [len(i) for i in want]
+
+
 def test_counts_are_cached_by_content(spark, docs, texts, tokenizer_dir, scratch):
     _, ids = encoded(tokenizer_dir, "byte_bpe_50k.json", texts)
     path, cache = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), f"{scratch}/cache"
