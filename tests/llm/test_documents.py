@@ -4,9 +4,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from visitmart.llm import contamination, html_text, languages, lines, ngram_join, vector_links, warc
+from visitmart.llm.words import word_hashes
 
 
 def shingles(text, size):
@@ -38,6 +40,16 @@ def test_lines_stay_only_in_their_first_document(spark, docs, no_docs, texts, sc
     assert lines.line_digests(spark, no_docs, f"{scratch}/b").count() == 0
 
 
+def test_equal_words_have_equal_hashes():
+    texts = ["a b  C\t\n", "", " ", "É x " + "y" * 100 + " z", "abcdefgh ABCDEFGHi", "c\x0ba", "Y" * 100, "y" * 99]
+    for part in (pa.array(texts), pa.array(texts).slice(2, 5), pa.array(texts).slice(1, 1), pa.array([], pa.string())):
+        offsets, hashes = word_hashes(part)
+        split = [re.findall(r"[^\x20\x09-\x0D]+", t.encode().lower().decode()) for t in part.to_pylist()]
+        words = [w for row in split for w in row]
+        assert np.diff(offsets).tolist() == [len(row) for row in split]
+        assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
 @pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
 def test_near_copies_share_a_component(spark, docs, texts, scratch, size, percent):
     sets = [shingles(t, size) for t in texts]

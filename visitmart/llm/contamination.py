@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.llm.words import ascii_words, shingle_hashes, sorted_sets, text_slices, word_hashes
+from visitmart.llm.words import shingle_hashes, sorted_sets, text_slices, word_hashes
 
 BLOCK_SHINGLES = 2_000_000
 """Shingles of items that are held in memory and matched in one pass over the documents."""
@@ -27,8 +27,8 @@ BLOCK_SHINGLES = 2_000_000
 def plain_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, as (hashes, offsets)."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+", " ")
-    offsets, coded = ascii_words(plain)
-    hashes, owner = shingle_hashes(word_hashes(coded), offsets, words)
+    offsets, hashed = word_hashes(plain)
+    hashes, owner = shingle_hashes(hashed, offsets, words)
     return sorted_sets(hashes, owner, len(texts))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitmart.llm.components import connected_components
-from visitmart.llm.words import ascii_words, shingle_hashes, sorted_sets, text_slices, word_hashes
+from visitmart.llm.words import shingle_hashes, sorted_sets, text_slices, word_hashes
 
 BITS = 512
 """Size of the parity bitmap that bounds the difference of two sets from below."""
@@ -39,8 +39,8 @@ place by hash; any order gives the same result, only with more candidates."""
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, as (hashes, offsets)."""
-    offsets, coded = ascii_words(texts)
-    hashes, owner = shingle_hashes(word_hashes(coded), offsets, words)
+    offsets, hashed = word_hashes(texts)
+    hashes, owner = shingle_hashes(hashed, offsets, words)
     return sorted_sets(hashes, owner, len(texts))
 
 
@@ -49,10 +49,15 @@ def parity_bitmaps(values: np.ndarray, offsets: np.ndarray, bits: int) -> np.nda
 
     Two rows differ in at most as many bits as the sets differ in shingles.
     """
-    n, shift = len(offsets) - 1, np.uint64(64 - (bits.bit_length() - 1))
-    place = (values * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
-    parity = np.bincount(np.repeat(np.arange(n), np.diff(offsets)) * bits + place, minlength=n * bits) & 1
-    return np.packbits(parity.astype(bool).reshape(-1, bits), axis=1)
+    place = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    rows = [np.zeros((0, bits // 8), dtype=np.uint8)]
+    for start in range(0, len(offsets) - 1, 1024):
+        ends = offsets[start : start + 1025]
+        n = len(ends) - 1
+        cell = np.repeat(np.arange(n) * bits, np.diff(ends)) + place[ends[0] : ends[-1]]
+        parity = np.bincount(cell, minlength=n * bits) & 1
+        rows.append(np.packbits(parity.astype(bool).reshape(-1, bits), axis=1))
+    return np.concatenate(rows)
 
 
 def within_reach(differing: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
@@ -107,17 +112,18 @@ def profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> D
             for part in text_slices(batch.column(1)):
                 values, offsets = shingle_sets(part, words)
                 sizes = np.diff(offsets)
-                owner = np.repeat(np.arange(len(part)), sizes)
                 late = np.zeros(len(values), dtype=np.int64)
                 if len(known):
                     near = np.minimum(np.searchsorted(known, values), len(known) - 1)
                     late = np.where(known[near] == values, place[near], 0)
-                ordered = values[np.lexsort((values, late, owner))]
                 bitmaps = parity_bitmaps(values, offsets, BITS)
                 ends = offsets[:-1] + np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
                 rows = []
                 for i, (a, b, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends.tolist())):
-                    prefix = ordered[a:end]
+                    own, last = values[a:b], late[a:b]
+                    prefix = own[last == 0][: end - a]
+                    if len(prefix) < end - a:
+                        prefix = own[np.argsort(last, kind="stable")[: end - a]]
                     group = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=b - a) - (1 << 63)
                     first = b > a and group not in seen
                     if first and len(seen) < 1_000_000:

@@ -19,6 +19,8 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 """Text handled at a time inside a task, which bounds its working memory."""
+LONG_WORD = 64
+"""Bytes from which on a word is hashed by itself."""
 BATCH_WORDS = 20_000
 """Words encoded at a time, for the same reason."""
 
@@ -67,15 +69,41 @@ def ascii_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return offsets, pc.dictionary_encode(flat)
 
 
-def word_hashes(words: pa.DictionaryArray, normal: Callable[[str], str] | None = None) -> np.ndarray:
-    """A 64-bit hash for each position; 0 where ``normal`` leaves nothing of the word."""
-    digest = xxhash.xxh3_64_intdigest
-    distinct = words.dictionary.to_pylist()
-    if normal is not None:
-        hashes = [digest(n) | 1 if (n := normal(w)) else 0 for w in distinct]
-    else:
-        hashes = [digest(w) | 1 for w in distinct]
-    return np.array(hashes, dtype=np.uint64)[words.indices.to_numpy()]
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of lower-cased (A-Z only) texts, cut at ASCII white space.
+
+    Returns the offsets of each text's words and their hashes, which are never
+    0. Words are read from the text bytes eight at a time, all words at once.
+    """
+    texts = texts.cast(pa.large_string())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, dtype=np.int64)[texts.offset :][: len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    used = np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    padded = np.concatenate([used, np.zeros(8, dtype=np.uint8)])
+    padded[(padded >= 65) & (padded <= 90)] += 32
+    used = padded[:-8]
+
+    inside = (used != 32) & ((used < 9) | (used > 13))
+    cut = np.ones(len(used) + 1, dtype=bool)
+    cut[1:-1] = ~(inside[1:] & inside[:-1])
+    cut[bounds] = True
+    starts = np.flatnonzero(inside & cut[:-1])
+    lengths = np.flatnonzero(inside & cut[1:]) + 1 - starts
+
+    eight = np.ndarray(len(used) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+    hashes = lengths.astype(np.uint64)
+    for step in range(0, LONG_WORD, 8):
+        left = np.flatnonzero(lengths > step)
+        if not len(left):
+            break
+        chunk = eight[starts[left] + step] & masks[np.minimum(lengths[left] - step, 8)]
+        mixed = (hashes[left] ^ chunk) * np.uint64(0x9E3779B97F4A7C15)
+        hashes[left] = mixed ^ (mixed >> np.uint64(32))
+    for i in np.flatnonzero(lengths > LONG_WORD).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(used[starts[i] : starts[i] + lengths[i]])
+    return np.searchsorted(starts, bounds), hashes | np.uint64(1)
 
 
 def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +127,14 @@ def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[
 
 
 def sorted_sets(values: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of each of ``n`` owners in ascending order, as (values, offsets)."""
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
+    """Distinct values of each of ``n`` owners in ascending order, as (values,
+    offsets). ``owner`` is ascending."""
+    values, offsets = values.copy(), np.searchsorted(owner, np.arange(n + 1))
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[start:end].sort()
     new = np.ones(len(values), dtype=bool)
     new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    values, owner = values[new], owner[new]
-    return values, np.searchsorted(owner, np.arange(n + 1))
+    return values[new], np.concatenate([[0], np.cumsum(new)])[offsets]
 
 
 class WordwiseEncoder:
