@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from visitmart.llm.components import connected_components
 from visitmart.llm.words import shingle_hashes, sorted_sets, text_slices, word_hashes
 
-BITS = 512
-"""Size of the parity bitmap that bounds the difference of two sets from below."""
 WIDE_BITS = 4096
-"""Size of a second bitmap, for sets that the first one leaves as candidates."""
+"""Size of the parity bitmap that bounds the difference of two sets from below."""
+BITS = WIDE_BITS // 8
+"""Size of a smaller one, folded from it, which goes through the candidate search."""
 BLOCK_SETS = 4096
 """Sets of one index token that are compared in one task; longer lists are cut into blocks."""
 MAX_COMMON = 500_000
@@ -96,7 +96,7 @@ def common_shingles(docs: DataFrame, words: int, local_min: int = 4, batch: int
 
 
 def profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Size, digest, group, bitmap and prefix of every document's shingle set.
+    """Size, digest, group, two bitmaps and prefix of every document's shingle set.
 
     A task gives the prefix of a group only once, so copies of a text do not
     multiply the index.
@@ -116,7 +116,8 @@ def profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> D
                 if len(known):
                     near = np.minimum(np.searchsorted(known, values), len(known) - 1)
                     late = np.where(known[near] == values, place[near], 0)
-                bitmaps = parity_bitmaps(values, offsets, BITS)
+                wide = parity_bitmaps(values, offsets, WIDE_BITS)
+                narrow = np.packbits(np.bitwise_count(wide) & 1, axis=1)
                 ends = offsets[:-1] + np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
                 rows = []
                 for i, (a, b, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), ends.tolist())):
@@ -129,16 +130,16 @@ def profiles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> D
                     if first and len(seen) < 1_000_000:
                         seen.add(group)
                     digest = xxhash.xxh3_128_digest(values[a:b].tobytes())
-                    rows.append((b - a, digest, group, bitmaps[i].tobytes(), prefix.view(np.int64) if first else None))
-                types = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                    rows.append((b - a, digest, group, narrow[i].tobytes(), wide[i].tobytes(), prefix.view(np.int64) if first else None))
+                types = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), *columns],
-                    names=["doc_id", "n", "digest", "group", "bitmap", "prefix"],
+                    names=["doc_id", "n", "digest", "group", "bitmap", "sketch", "prefix"],
                 )
                 at += len(part)
 
-    schema = "doc_id long, n long, digest binary, group long, bitmap binary, prefix array<long>"
+    schema = "doc_id long, n long, digest binary, group long, bitmap binary, sketch binary, prefix array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, schema)
 
 
@@ -228,8 +229,8 @@ def similar(words: int, percent: int):
     @F.arrow_udf(T.BooleanType())
     def check(first: pa.Array, second: pa.Array) -> pa.Array:
         found = []
-        for start in range(0, len(first), 256):
-            (x, xs), (y, ys) = (shingle_sets(t.slice(start, 256), words) for t in (first, second))
+        for start in range(0, len(first), 32):
+            (x, xs), (y, ys) = (shingle_sets(t.slice(start, 32), words) for t in (first, second))
             for i in range(len(xs) - 1):
                 a, b = x[xs[i] : xs[i + 1]], y[ys[i] : ys[i + 1]]
                 common = len(a) + len(b) - len(np.union1d(a, b))
@@ -239,22 +240,6 @@ def similar(words: int, percent: int):
     return check
 
 
-def sketch(words: int):
-    """Column function: size and wide bitmap of a text's shingle set."""
-    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("bitmap", T.BinaryType())])
-
-    @F.arrow_udf(schema)
-    def describe(texts: pa.Array) -> pa.Array:
-        sizes, bitmaps = [], []
-        for part in text_slices(texts):
-            values, offsets = shingle_sets(part, words)
-            sizes += np.diff(offsets).tolist()
-            bitmaps += [row.tobytes() for row in parity_bitmaps(values, offsets, WIDE_BITS)]
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(bitmaps, pa.binary())], ["n", "bitmap"])
-
-    return describe
-
-
 def maybe_similar(percent: int):
     """Column function: whether two sketches leave a similarity possible."""
 
@@ -268,29 +253,29 @@ def maybe_similar(percent: int):
     return compare
 
 
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of the documents listed in ``ids``.
+def rows_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is in none of the ``pairs``.
 
-    A bitmap of fixed size, filled from the ids, drops most other documents
-    before their texts are shuffled.
+    A bitmap of fixed size, filled from the pairs, drops them before a join
+    would shuffle them. Some may stay.
     """
     slots = 1 << 17
     place = F.pmod(F.xxhash64("id"), F.lit(slots * 64))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     bits = ids.groupBy((place / 64).cast("long").alias("slot")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pmod(xxhash64(id), {slots * 64}L), 64L) as int))")).alias("bits")
     )
     table = bits.toArrow()
     held = np.zeros(slots, dtype=np.int64)
     held[table["slot"].to_numpy()] = table["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(held)
+    shared = rows.sparkSession.sparkContext.broadcast(held)
 
     @F.arrow_udf(T.BooleanType())
     def listed(places: pa.Array) -> pa.Array:
         at = places.to_numpy()
         return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
-    return rows.where(listed(place)).join(ids, "id", "left_semi")
+    return rows.where("id is not null").where(listed(place))
 
 
 def join_components(spark: SparkSession, docs: DataFrame, folder: str, words: int = 4, percent: int = 85) -> DataFrame:
@@ -323,9 +308,8 @@ def join_components(spark: SparkSession, docs: DataFrame, folder: str, words: in
     )
     lists.write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
-    needed = sets.join(lists.select("group").distinct(), "group", "left_semi").select(F.col("set_id").alias("id"))
-    texts_of(docs, needed).withColumn("sketch", sketch(words)("text")).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    sketches = profile.select(F.col("doc_id").alias("id"), "n", "sketch")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def expanded(components: DataFrame | None) -> DataFrame:
         rows = sets
@@ -344,19 +328,22 @@ def join_components(spark: SparkSession, docs: DataFrame, folder: str, words: in
             .drop("other")
         )
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        def sides(column: str) -> list[DataFrame]:
-            return [texts.select(F.col("id").alias(s), F.col(column).alias(f"{column}_{s}")) for s in "ab"]
-
-        first, second = sides("sketch")
-        size = F.col("sketch_a.n") + F.col("sketch_b.n")
-        possible = maybe_similar(percent)(size, F.col("sketch_a.bitmap"), F.col("sketch_b.bitmap"))
-        left = pairs.join(first, "a").join(second, "b").where(possible).select("a", "b")
-        first, second = sides("text")
-        both = left.join(first, "a").join(second, "b")
-        both.where(similar(words, percent)("text_a", "text_b")).select("a", "b").write.parquet(f"{folder}/{name}")
+    def stored(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.write.parquet(f"{folder}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{folder}/{name}")
 
+    def joined(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        rows = rows_of(rows, pairs)
+        for side in "ab":
+            pairs = pairs.join(rows.select([F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in rows.columns]), side)
+        return pairs
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = joined(stored(pairs, f"{name}-candidates"), sketches)
+        possible = maybe_similar(percent)(F.col("n_a") + F.col("n_b"), "sketch_a", "sketch_b")
+        pairs = joined(stored(pairs.where(possible).select("a", "b").distinct(), f"{name}-possible"), texts)
+        return stored(pairs.where(similar(words, percent)("text_a", "text_b")).select("a", "b"), name)
+
     links = verified(candidate_pairs(expanded(None), percent, all_pairs=False), "links-1")
     components = connected_components(spark, links, f"{folder}/components-1")
     more = verified(candidate_pairs(expanded(components), percent, all_pairs=True), "links-2")
