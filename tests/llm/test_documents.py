@@ -102,6 +102,20 @@ def test_pages_of_a_host_share_a_container(spark):
     assert found == {1: (text, len(text)), 2: (text, len(text)), 3: ("", 0), 4: ("", 0)}
 
 
+def main_text(body):
+    return html_text.text_at(f"<html><head><title>t</title></head>{body}</html>", None)
+
+
+def test_class_names_do_not_hide_the_article(words):
+    """All pages are made up for the test."""
+    story, other = " ".join(words(80, 3)), " ".join(words(30, 4))
+    comments = f"<div id='comments'><article class='comment-body'>{other}</article></div>"
+    assert main_text(f"<body class='no-sidebar'><article class='post has-related'><p>{story}</p></article>{comments}") == story
+    assert main_text(f"<body><div class='with-sidebar'><main id='search'>{other}</main></div><div class=ad>{story}") == other
+    assert main_text(f"<body><div class='page sidebar-right'><p>{story}</p><div class=related>{other}</div></div>") == story
+    assert main_text(f"<body><div class='post'>{other}</div><div class='comments'>{story}</div>") == other
+
+
 def test_archives_give_payloads_back(spark, scratch):
     tricky = "WARC/1.1\r\nWARC-Type: response\r\n\r\nü\n" * 20
     rows = [(3, "u", tricky), (1, "a\r\nb", tricky), (2, None, None), (4, "u", "short"), (5, "u", "short")]

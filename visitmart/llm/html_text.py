@@ -41,6 +41,12 @@ SKIPPED_NAMES = frozenset(
     " share sharing social related newsletter subscribe login search pagination contentinfo complementary".split()
 )
 """Words of class names, ids and roles that mark parts around the article."""
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
+"""Those of parts that are often longer than the article."""
+ELSEWHERE = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_][a-z0-9_-]+")
+"""Class names that tell of parts elsewhere on the page, as ``has-sidebar``."""
+NEVER_NAMED = frozenset("html body main article".split())
+"""Elements that are no such part, whatever they are called."""
 
 
 @dataclass
@@ -53,6 +59,52 @@ class Container:
     last: int = -1
     chars: int = 0
     children: list[int] = field(default_factory=list)
+    names: frozenset[str] = frozenset()
+    articles: frozenset[str] | None = None
+
+
+def name_words(attrs: str) -> set[str]:
+    """Words of the class names, id and role among a tag's attributes."""
+    return {w for names in NAMES.findall(attrs) for w in re.split(r"[^a-z]+", names.lower())}
+
+
+def count_chars(nodes: list[Container], pieces: list[tuple[str, int]]) -> None:
+    """Set the length of the text in each container that is not skipped."""
+    for text, node in pieces:
+        if not nodes[node].skipped:
+            nodes[node].chars += len(text) if text != " " else 0
+    for node in reversed(nodes[1:]):
+        if not node.skipped:
+            nodes[node.parent].chars += node.chars
+
+
+def skip_named_parts(nodes: list[Container]) -> None:
+    """Skip containers named as a part around the article, with all inside.
+
+    Such a name can also stand on a container of the article itself. So a
+    container stays if it holds a ``main`` or ``article`` element that is not
+    named as the same part (as single comments are), or most of the page's
+    text: over half of it, or nearly all where comments or a page with an
+    article elsewhere make long other parts likely.
+    """
+    for node in reversed(nodes[1:]):
+        if node.skipped or not node.chars:
+            continue
+        if node.tag in ("main", "article"):
+            node.articles = frozenset(n.removesuffix("s") for n in node.names) if node.tag == "article" else frozenset()
+        if node.articles is not None:
+            above = nodes[node.parent]
+            above.articles = node.articles if above.articles is None else above.articles & node.articles
+    total = nodes[0].chars
+    for node in nodes[1:]:
+        if nodes[node.parent].skipped:
+            node.skipped = True
+        elif node.names and not node.skipped and node.tag not in NEVER_NAMED:
+            most = 0.5 if nodes[0].articles is None and not node.names <= COMMENT_NAMES else 0.9
+            same = node.articles is None or not node.articles.isdisjoint(n.removesuffix("s") for n in node.names)
+            node.skipped = same and node.chars <= most * total
+    for node in nodes:
+        node.chars = 0
 
 
 def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
@@ -87,24 +139,24 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
             if match:
                 here = close(here, nodes[match].parent)
         elif known and not found["attrs"].endswith("/"):
-            words = {w for names in NAMES.findall(found["attrs"]) for w in re.split(r"[^a-z]+", names.lower())}
+            words = name_words(found["attrs"])
             inside = nodes[here].path
             header = tag == "header" and "article" not in inside
-            skipped = nodes[here].skipped or header or tag in SKIPPED_TAGS or not words.isdisjoint(SKIPPED_NAMES)
+            skipped = nodes[here].skipped or header or tag in SKIPPED_TAGS
             classes = CLASS.search(found["attrs"])
             names = sorted(re.sub(r"\d+", "0", classes[1].strip("\"'").lower()).split()) if classes else []
             nodes.append(Container("/".join([inside, ".".join([tag, *names])]), tag, here, skipped, len(pieces)))
+            if not words.isdisjoint(SKIPPED_NAMES):
+                nodes[-1].names = SKIPPED_NAMES & name_words(ELSEWHERE.sub("", found["attrs"].lower()))
             nodes[here].children.append(len(nodes) - 1)
             here = len(nodes) - 1
     if at < len(source) and not head:
         pieces.append((source[at:], here))
     close(here, -1)
-    for text, node in pieces:
-        if not nodes[node].skipped:
-            nodes[node].chars += len(text) if text != " " else 0
-    for node in reversed(nodes[1:]):
-        if not node.skipped:
-            nodes[node.parent].chars += node.chars
+    count_chars(nodes, pieces)
+    if any(node.names for node in nodes):
+        skip_named_parts(nodes)
+        count_chars(nodes, pieces)
     return nodes, pieces
 
 
