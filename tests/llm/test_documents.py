@@ -116,6 +116,16 @@ def test_class_names_do_not_hide_the_article(words):
     assert main_text(f"<body><div class='post'>{other}</div><div class='comments'>{story}</div>") == other
 
 
+def test_text_beside_the_longest_part_is_kept(words):
+    """All pages are made up for the test."""
+    story = " ".join(words(80, 3))
+    assert main_text(f"<body><div class=content><p>intro</p><ul><li>{story}</ul><p>end</p></div>") == f"intro {story} end"
+    assert main_text(f"<body><h2>Title</h2><div><p>{story}</p></div>") == f"Title {story}"
+    assert main_text(f"<body><table><tr><td>Name<td><p>{story}</p></table>") == f"Name {story}"
+    assert main_text(f"<body><div><a href='/'>Home</a> | <a href='/b'>About</a></div><div><p>{story}</p></div>") == story
+    assert main_text(f"<body><h1>Site</h1><div><article>{story}</article></div>") == story
+
+
 def test_archives_give_payloads_back(spark, scratch):
     tricky = "WARC/1.1\r\nWARC-Type: response\r\n\r\nü\n" * 20
     rows = [(3, "u", tricky), (1, "a\r\nb", tricky), (2, None, None), (4, "u", "short"), (5, "u", "short")]

@@ -45,6 +45,15 @@ COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 """Those of parts that are often longer than the article."""
 ELSEWHERE = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_][a-z0-9_-]+")
 """Class names that tell of parts elsewhere on the page, as ``has-sidebar``."""
+LISTS = frozenset("ul ol dl".split())
+"""Containers that are a part of an article and never all of it."""
+PROSE = dict.fromkeys("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split(), 1)
+CELLS = dict.fromkeys("li dt dd td th caption".split(), 1)
+LOOSE = 40
+"""Characters from which on text counts as prose: any in paragraphs and
+headings, any outside links in lists and tables, and a line of it elsewhere."""
+UNBLOCKED = frozenset("br img hr input".split())
+"""Elements without text that leave the kind of block as it is."""
 NEVER_NAMED = frozenset("html body main article".split())
 """Elements that are no such part, whatever they are called."""
 
@@ -61,6 +70,7 @@ class Container:
     children: list[int] = field(default_factory=list)
     names: frozenset[str] = frozenset()
     articles: frozenset[str] | None = None
+    prose: int = 0
 
 
 def name_words(attrs: str) -> set[str]:
@@ -112,6 +122,15 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
     nodes = [Container("", "", -1, False, 0)]
     pieces: list[tuple[str, int]] = []
     at, here, head = 0, 0, False
+    missing, linked, block = LOOSE, False, ""
+
+    def read(text: str) -> None:
+        """Add a piece of text, and count its block once it has enough text for prose."""
+        nonlocal missing
+        pieces.append((text, here))
+        if missing > 0 and (not linked or block in PROSE):
+            missing -= len(text.replace("&nbsp;", " ").strip(" \t\r\n\f|/>-\u00a0\u00b7\u2022\u00bb"))
+            nodes[here].prose += missing <= 0
 
     def close(node: int, until: int) -> int:
         while node != until:
@@ -121,14 +140,19 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
 
     for found in MARKUP.finditer(source):
         if found.start() > at and not head:
-            pieces.append((source[at : found.start()], here))
+            read(source[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if tag == "head":
             head = not found["end"]
             continue
+        if tag == "a":
+            linked = not found["end"] and "href" in found["attrs"].lower()
         if tag and tag not in INLINE:
             pieces.append((" ", here))
+            if tag not in UNBLOCKED:
+                block = "" if found["end"] else tag
+                missing = PROSE.get(block) or CELLS.get(block) or LOOSE
         if tag == "body":
             head = False
         known = tag in CONTAINERS or tag in SKIPPED_TAGS
@@ -151,25 +175,32 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
             nodes[here].children.append(len(nodes) - 1)
             here = len(nodes) - 1
     if at < len(source) and not head:
-        pieces.append((source[at:], here))
+        read(source[at:])
     close(here, -1)
     count_chars(nodes, pieces)
     if any(node.names for node in nodes):
         skip_named_parts(nodes)
         count_chars(nodes, pieces)
+    for node in reversed(nodes[1:]):
+        if not node.skipped:
+            nodes[node.parent].prose += node.prose
     return nodes, pieces
 
 
 def best_container(nodes: list[Container], share: float = 0.7) -> int:
-    """The innermost container with most of the page's clean text; an
-    ``article`` or ``main`` element is not entered any further."""
+    """The outermost ``article`` or ``main`` element with most of the page's
+    clean text. Without one, the innermost container with most of it that
+    leaves no paragraph, heading or other prose outside."""
+    least = share * nodes[0].chars
+    for i, node in enumerate(nodes):
+        if node.tag in ("article", "main") and not node.skipped and node.chars > least:
+            return i
     here = 0
-    while nodes[here].tag not in ("article", "main"):
-        held = [c for c in nodes[here].children if not nodes[c].skipped and nodes[c].chars > share * nodes[0].chars]
-        if not held:
-            break
+    while True:
+        held = [c for c in nodes[here].children if not nodes[c].skipped and nodes[c].chars > least]
+        if not held or nodes[held[0]].tag in LISTS or nodes[held[0]].prose < nodes[here].prose:
+            return here
         here = held[0]
-    return here
 
 
 def text_at(source: str, path: str | None) -> str:
