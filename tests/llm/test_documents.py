@@ -126,6 +126,13 @@ def test_text_beside_the_longest_part_is_kept(words):
     assert main_text(f"<body><h1>Site</h1><div><article>{story}</article></div>") == story
 
 
+def test_head_ends_without_its_end_tag():
+    """All pages are made up for the test."""
+    head = "<html><head>\n<meta charset=utf-8><title>t</title>\n<style>p{}</style><link rel=x>\n"
+    for body in ("<p>Some text</p>", "<div>Some text</div>", "Some <b>text</b>", "<svg></svg>Some text", "</head><body>Some text"):
+        assert html_text.text_at(head + body, None) == "Some text"
+
+
 def test_archives_give_payloads_back(spark, scratch):
     tricky = "WARC/1.1\r\nWARC-Type: response\r\n\r\nü\n" * 20
     rows = [(3, "u", tricky), (1, "a\r\nb", tricky), (2, None, None), (4, "u", "short"), (5, "u", "short")]

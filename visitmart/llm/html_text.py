@@ -45,6 +45,8 @@ COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 """Those of parts that are often longer than the article."""
 ELSEWHERE = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_][a-z0-9_-]+")
 """Class names that tell of parts elsewhere on the page, as ``has-sidebar``."""
+HEAD_TAGS = frozenset("html head title meta link base style script noscript template".split())
+"""Elements that do not end the head of a page; its end tag may be left out."""
 LISTS = frozenset("ul ol dl".split())
 """Containers that are a part of an article and never all of it."""
 PROSE = dict.fromkeys("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split(), 1)
@@ -139,13 +141,17 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
         return node
 
     for found in MARKUP.finditer(source):
-        if found.start() > at and not head:
-            read(source[at : found.start()])
+        if found.start() > at:
+            head = head and source[at : found.start()].isspace()
+            if not head:
+                read(source[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if tag == "head":
             head = not found["end"]
             continue
+        if head and (tag or found["raw"]):
+            head = (tag or found["raw"].lower()) in HEAD_TAGS
         if tag == "a":
             linked = not found["end"] and "href" in found["attrs"].lower()
         if tag and tag not in INLINE:
@@ -153,8 +159,6 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
             if tag not in UNBLOCKED:
                 block = "" if found["end"] else tag
                 missing = PROSE.get(block) or CELLS.get(block) or LOOSE
-        if tag == "body":
-            head = False
         known = tag in CONTAINERS or tag in SKIPPED_TAGS
         if found["end"] and known:
             match = here
@@ -174,7 +178,7 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
                 nodes[-1].names = SKIPPED_NAMES & name_words(ELSEWHERE.sub("", found["attrs"].lower()))
             nodes[here].children.append(len(nodes) - 1)
             here = len(nodes) - 1
-    if at < len(source) and not head:
+    if at < len(source) and not (head and source[at:].isspace()):
         read(source[at:])
     close(here, -1)
     count_chars(nodes, pieces)
