@@ -17,8 +17,8 @@ from visitmart.session import scratch_path
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognised language that holds at least half of
-    their letters. Texts without letters, and texts that no language
-    dominates, are rejected."""
+    their letters. Texts without letters, texts that no language dominates,
+    and texts in other languages than those of the table are rejected."""
     model = languages.train(docs)
     found = docs.withColumn("_found", languages.detect("text", model))
     kept = found.where((F.col("_found.lang") != languages.UNKNOWN) & (F.col("_found.score") >= 0.5))

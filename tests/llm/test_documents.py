@@ -1,6 +1,7 @@
 """Document, page and vector operators against brute force on small rows."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -102,6 +103,23 @@ def test_pages_of_a_host_share_a_container(spark):
     assert found == {1: (text, len(text)), 2: (text, len(text)), 3: ("", 0), 4: ("", 0)}
 
 
+def test_texts_in_unknown_languages_score_low(spark):
+    """The texts are made up for the test, from syllables of each language."""
+    syllables = {"en": "the ing er th on and re wh ly sh", "fr": "eau ou ai la que é ment oi eux re", "it": "zio gli che ni tto lla ccia pi fu zza"}
+
+    def text(lang, seed, n=300):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(syllables[lang].split(), k=rng.randint(1, 3))) for _ in range(n))
+
+    rows = [(text(lang, seed), lang) for lang in ("en", "fr") for seed in range(20)]
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string"))
+    russian = "дом и сад стоят у реки " * 20
+    score = lambda t: next(model.label(pa.array([t])))["score"]
+    assert score(text("en", 99)) == score(text("fr", 99)) == score(text("en", 98, 5)) == 1.0
+    assert score(text("it", 99)) < 0.5 and score(russian) == 0.0 and score("12 !") == 0.0
+    assert score(text("en", 99, 30) + " " + russian) < 0.5
+
+
 def main_text(body):
     return html_text.text_at(f"<html><head><title>t</title></head>{body}</html>", None)
 

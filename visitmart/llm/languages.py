@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,15 +71,18 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, trigram scores (bucket x language) and scripts used (script x language)."""
+    """Languages, trigram scores (bucket x language), scripts used (script x
+    language), and the mean trigram score of each language's own texts."""
 
     languages: list[str]
     scores: np.ndarray
     scripts: np.ndarray
+    typical: np.ndarray
     switch_cost: float = 25.0
 
-    def word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(word x language) log-likelihoods, and the letters of each word.
+    def word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(word x language) log-likelihoods, the letters of each word, and
+        whether a known language uses its script.
 
         A language that does not use the word's script gets a score far below
         the others. A word in a script of no known language favours none.
@@ -86,11 +90,24 @@ class LanguageModel:
         buckets, owner, script, letters = word_features(words)
         scores = np.stack(
             [np.bincount(owner, self.scores[buckets, k], minlength=len(words)) for k in range(len(self.languages))], 1
-        )
+        ).astype(np.float64)
         used = self.scripts[script]
         scores -= np.where(used, 0.0, 10.0 * letters[:, None])
-        scores[~used.any(axis=1)] = 0.0
-        return scores, letters
+        known = used.any(axis=1)
+        scores[~known] = 0.0
+        return scores, letters, known
+
+    def evidence(self, scores: np.ndarray, letters: np.ndarray, path: np.ndarray) -> float:
+        """How well words fit the languages of their path: 1 for ordinary
+        texts, 0.5 at the lowest total score that names, quotes and subject
+        explain, and 0 for a much lower one.
+
+        Texts of related languages lack 1 to 1.5 a letter. A dozen unusual
+        words or a licence line lack about 150 in all, so texts of a few words
+        get the benefit of the doubt.
+        """
+        lacking = (self.typical[path] * letters - scores[np.arange(len(path)), path] * (letters > 0)).sum()
+        return float(np.clip(2.5 - 2.0 * lacking / (0.8 * letters.sum() + 150.0), 0.0, 1.0))
 
     def best_path(self, scores: np.ndarray) -> np.ndarray:
         """Language of every word on the path with the best total score."""
@@ -117,20 +134,23 @@ class LanguageModel:
         """Language, score and spans of each text."""
         for part in text_slices(texts, max(1 << 20, (32 << 20) // max(4, len(self.languages)))):
             offsets, words = ascii_words(part)
-            distinct, letters = self.word_scores(words.dictionary.to_pylist())
+            distinct, letters, known = self.word_scores(words.dictionary.to_pylist())
             codes = words.indices.to_numpy()
+            judged = known & ~pc.match_substring_regex(words.dictionary, "[0-9]").to_numpy(zero_copy_only=False)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 spelled = codes[a:b][letters[codes[a:b]] > 0]
                 if not len(spelled):
                     yield {"lang": UNKNOWN, "score": 0.0, "spans": []}
                     continue
-                path = self.best_path(distinct[spelled])
-                share = np.bincount(path, letters[spelled], minlength=len(self.languages))
+                scores = distinct[spelled]
+                path = self.best_path(scores)
+                share = np.bincount(path, letters[spelled] * known[spelled], minlength=len(self.languages))
+                evidence = self.evidence(scores, letters[spelled] * judged[spelled], path)  # codes with digits are no words
                 starts = np.flatnonzero(np.diff(path, prepend=-1))
                 sizes = np.diff(np.append(starts, len(path)))
                 yield {
                     "lang": self.languages[int(share.argmax())],
-                    "score": float(share.max() / share.sum()),
+                    "score": float(share.max() / letters[spelled].sum()) * evidence,
                     "spans": [{"lang": self.languages[path[s]], "words": int(n)} for s, n in zip(starts, sizes)],
                 }
 
@@ -146,7 +166,7 @@ def train(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
     sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((len(SCRIPT_RANGES) + 2, 0), dtype=bool))
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((len(SCRIPT_RANGES) + 2, 0), dtype=bool), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -173,10 +193,14 @@ def train(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
     table = counted.toArrow()
     counts = np.zeros((len(languages), BUCKETS + len(SCRIPT_RANGES) + 2))
     counts[table["lang"].to_numpy(), table["feature"].to_numpy()] = table["n"].to_numpy()
-    grams, scripts = counts[:, :BUCKETS] + 0.5, counts[:, BUCKETS:]
+    seen, scripts = counts[:, :BUCKETS], counts[:, BUCKETS:]
+    grams = seen + 0.5
     scores = np.log(grams / grams.sum(axis=1, keepdims=True)).T
+    # Each trigram is scored as if it had not been counted itself, as in a new text.
+    others = np.log(np.maximum(seen - 0.5, 0.5) / grams.sum(axis=1, keepdims=True))
+    typical = (seen * others).sum(axis=1) / np.maximum(seen.sum(axis=1), 1)
     used = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1) > 0.01
-    return LanguageModel(languages, np.ascontiguousarray(scores, dtype=np.float32), used.T)
+    return LanguageModel(languages, np.ascontiguousarray(scores, dtype=np.float32), used.T, typical)
 
 
 RESULT = T.StructType(
@@ -194,9 +218,11 @@ RESULT = T.StructType(
 def detect(text: Column | str, model: LanguageModel) -> Column:
     """Struct of ``lang``, ``score`` and ``spans`` for a text column.
 
-    ``lang`` is the language with the most letters and ``score`` its share of
-    them. A NULL text, or one without letters, is ``und`` with score 0. Spans
-    list languages in text order with their numbers of words.
+    ``lang`` is the learned language with the most letters and ``score`` its
+    share of them, lowered where the text fits the learned languages much worse
+    than their own texts do. Letters in scripts of no learned language belong
+    to none. A NULL text, or one without letters, is ``und`` with score 0.
+    Spans list languages in text order with their numbers of words.
     """
 
     @F.arrow_udf(RESULT)
