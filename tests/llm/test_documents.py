@@ -120,6 +120,12 @@ def test_texts_in_unknown_languages_score_low(spark):
     assert score(text("en", 99, 30) + " " + russian) < 0.5
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    rows = [("the house and the garden", "en"), ("a cat sat there", "en"), ("la maison est dans le jardin", "fr")]
+    once, often = (languages.train(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 500))
+    assert np.array_equal(once.scores, often.scores) and np.array_equal(once.typical, often.typical)
+
+
 def main_text(body):
     return html_text.text_at(f"<html><head><title>t</title></head>{body}</html>", None)
 

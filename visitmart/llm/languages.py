@@ -97,17 +97,17 @@ class LanguageModel:
         scores[~known] = 0.0
         return scores, letters, known
 
-    def evidence(self, scores: np.ndarray, letters: np.ndarray, path: np.ndarray) -> float:
-        """How well words fit the languages of their path: 1 for ordinary
-        texts, 0.5 at the lowest total score that names, quotes and subject
-        explain, and 0 for a much lower one.
+    @staticmethod
+    def evidence(lacking: float, letters: float) -> float:
+        """How well a text fits its languages, by how much its words' scores
+        lack of typical ones: 1 for ordinary texts, 0.5 at the most that names,
+        quotes and subject explain, and 0 for much more.
 
         Texts of related languages lack 1 to 1.5 a letter. A dozen unusual
         words or a licence line lack about 150 in all, so texts of a few words
         get the benefit of the doubt.
         """
-        lacking = (self.typical[path] * letters - scores[np.arange(len(path)), path] * (letters > 0)).sum()
-        return float(np.clip(2.5 - 2.0 * lacking / (0.8 * letters.sum() + 150.0), 0.0, 1.0))
+        return min(1.0, max(0.0, 2.5 - 2.0 * lacking / (0.8 * letters + 150.0)))
 
     def best_path(self, scores: np.ndarray) -> np.ndarray:
         """Language of every word on the path with the best total score."""
@@ -136,16 +136,18 @@ class LanguageModel:
             offsets, words = ascii_words(part)
             distinct, letters, known = self.word_scores(words.dictionary.to_pylist())
             codes = words.indices.to_numpy()
-            judged = known & ~pc.match_substring_regex(words.dictionary, "[0-9]").to_numpy(zero_copy_only=False)
+            matched = letters * known
+            codes_with_digits = pc.match_substring_regex(words.dictionary, "[0-9]").to_numpy(zero_copy_only=False)
+            judged = np.where(codes_with_digits, 0, matched)
+            lacking = np.where(judged[:, None] > 0, self.typical * letters[:, None] - distinct, 0.0)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 spelled = codes[a:b][letters[codes[a:b]] > 0]
                 if not len(spelled):
                     yield {"lang": UNKNOWN, "score": 0.0, "spans": []}
                     continue
-                scores = distinct[spelled]
-                path = self.best_path(scores)
-                share = np.bincount(path, letters[spelled] * known[spelled], minlength=len(self.languages))
-                evidence = self.evidence(scores, letters[spelled] * judged[spelled], path)  # codes with digits are no words
+                path = self.best_path(distinct[spelled])
+                share = np.bincount(path, matched[spelled], minlength=len(self.languages))
+                evidence = self.evidence(lacking[spelled, path].sum(), judged[spelled].sum())
                 starts = np.flatnonzero(np.diff(path, prepend=-1))
                 sizes = np.diff(np.append(starts, len(path)))
                 yield {
@@ -158,17 +160,19 @@ class LanguageModel:
 def train(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``labelled``.
 
-    The model is fitted on about ``docs_per_language`` documents of each
-    language, chosen by a hash of their text. Rows without text or language
-    are left out.
+    The model is fitted on about ``docs_per_language`` different texts of each
+    language, chosen by their hash. Copies of a text count once, and rows
+    without text or language are left out.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("digest")).where("text is not null and lang is not null")
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("digest", 0.02).alias("n"))
+    sizes = {r["lang"]: r["n"] for r in texts.collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((len(SCRIPT_RANGES) + 2, 0), dtype=bool), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod("digest", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = chosen.groupBy("lang", "digest").agg(F.first("text").alias("text")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = np.zeros((len(languages), BUCKETS), dtype=np.int64)
