@@ -151,20 +151,22 @@ class WordwiseEncoder:
       encoded in one piece, since such runs are split by other rules;
     * ``None``: every text is encoded in one piece.
 
-    Words met before are remembered, up to ``limit`` of them, which changes
-    the time and not the result.
+    Words met lately are remembered, which changes the time and not the result.
+    When ``limit`` of them have gathered, only those that were met again since
+    the last time are sure to stay, so frequent words are not encoded twice.
     """
 
     def __init__(
         self,
         encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         spaces: str | None,
-        limit: int = 500_000,
+        limit: int = 150_000,
     ):
         self.encode_words = encode_words
         self.spaces = spaces
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _encoded(self, strings: list[str]) -> list[bytes]:
         found: list[bytes] = []
@@ -198,9 +200,11 @@ class WordwiseEncoder:
             codes[np.repeat(whole, np.diff(offsets))] = len(words) + len(extra)
             codes[offsets[:-1]] = len(words) + np.arange(len(extra))
         if len(self.known) > self.limit:
-            self.known.clear()
-        known = self.known
-        new = [w for w in words if w not in known]
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = [w for w in words if w not in known]
+        known.update((w, earlier[w]) for w in missing if w in earlier)
+        new = [w for w in missing if w not in earlier]
         if new:
             known.update(zip(new, self._encoded(new)))
         return codes, offsets, [*map(known.__getitem__, words), *(self._encoded(extra) if extra else []), b""]
@@ -221,6 +225,7 @@ class WordwiseEncoder:
             starts = np.concatenate([[0], np.cumsum(lengths)])
             ids = gather(codes, np.frombuffer(b"".join(packed), dtype="<u4"), starts)
             yield ids, np.concatenate([[0], np.cumsum(sums(lengths[codes], offsets))])
+        pa.default_memory_pool().release_unused()
 
 
 _ENCODERS: dict[str, WordwiseEncoder] = {}
