@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from visitmart.llm import (
     bpe,
     contamination,
+    fill_in_middle,
     html_text,
     languages,
     lines,
+    manifest,
     ngram_join,
+    quality_rules,
     token_counts,
     token_files,
     vector_links,
@@ -93,3 +96,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents with similar word 4-grams; see :func:`ngram_join.join_components`."""
     return ngram_join.join_components(spark, read(spark, folder, "documents"), scratch_path(spark, "near-copies"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by their quality rules; see :func:`quality_rules.judge_texts`."""
+    return quality_rules.judge_texts(read(spark, folder, "documents"))
+
+
+def middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform all documents for fill-in-the-middle training and restore them;
+    see :func:`fill_in_middle.round_trip_digests`."""
+    return fill_in_middle.round_trip_digests(read(spark, folder, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the manifest of all documents and check each against it, some of
+    them changed; see :func:`manifest.verify_documents`."""
+    return manifest.verify_documents(read(spark, folder, "documents"), scratch_path(spark, "manifest"))
