@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitmart.llm.words import ascii_words, text_slices
+from visitmart.llm.words import ascii_words, release_memory, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -233,6 +233,7 @@ def detect(text: Column | str, model: LanguageModel) -> Column:
     def label(texts: pa.Array) -> pa.Array:
         span = pa.struct([("lang", pa.string()), ("words", pa.int64())])
         found = list(model.label(texts)) if model.languages else [{"lang": UNKNOWN, "score": 0.0, "spans": []}] * len(texts)
+        release_memory()
         return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
 
     return label(text)

@@ -8,6 +8,7 @@ back over all positions with numpy.
 
 from __future__ import annotations
 
+import ctypes
 import json
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -25,6 +26,18 @@ BATCH_WORDS = 20_000
 """Words encoded at a time, for the same reason."""
 
 
+MALLOC_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+"""Function of the C library that hands free memory back, where there is one."""
+
+
+def release_memory() -> None:
+    """Hand free memory back to the system. Python workers live on between
+    tasks, and what they keep is missing elsewhere on their executor."""
+    pa.default_memory_pool().release_unused()
+    if MALLOC_TRIM:
+        MALLOC_TRIM(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` of about ``max_bytes`` each (a longer
     text is a slice of its own). NULL becomes an empty text."""
@@ -215,6 +228,7 @@ class WordwiseEncoder:
         for part in text_slices(texts):
             codes, offsets, packed = self._table(part)
             found.append(sums(np.fromiter(map(len, packed), np.int64, len(packed))[codes] // 4, offsets))
+        release_memory()
         return np.concatenate(found)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -225,7 +239,7 @@ class WordwiseEncoder:
             starts = np.concatenate([[0], np.cumsum(lengths)])
             ids = gather(codes, np.frombuffer(b"".join(packed), dtype="<u4"), starts)
             yield ids, np.concatenate([[0], np.cumsum(sums(lengths[codes], offsets))])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 _ENCODERS: dict[str, WordwiseEncoder] = {}
