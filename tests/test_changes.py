@@ -1,6 +1,7 @@
 """Changes to a stored mart that stop half way, and tables split into files."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from visitmart import jobs
 from visitmart.functions.channels import literal_shape
 from visitmart.functions.dates import parse_date
 from visitmart.plans import changes, store
+from visitmart.schemas import MART_SCHEMA
 from visitmart.sources.tables import Inputs, load_inputs
 
 
@@ -56,10 +58,54 @@ def test_rerun_after_a_stop_gives_the_full_mart(spark, inputs, scratch, monkeypa
 def test_a_named_batch_is_added_once(spark, inputs, scratch):
     rows = jobs.conversion_mart_rows(spark, data_dir("sf0.001"))
     for _ in range(2):
-        store.append_batch(rows, f"{scratch}/mart", "batch-7")
+        store.append_batch(rows, f"{scratch}/mart", "stream-a", 7)
     assert store.read_mart(spark, f"{scratch}/mart").count() == rows.count() > 0
 
 
+@pytest.mark.parametrize("job", ["apply", "promote"])
+def test_rows_added_while_months_are_rewritten_stay(spark, inputs, scratch, monkeypatch, job):
+    target, staging = f"{scratch}/mart", f"{scratch}/staging"
+    store.build_mart(spark, inputs, target)
+    store.build_mart_range(spark, inputs, staging, "2024-03-12", "2024-04-05")
+    full = store.read_mart(spark, target).collect()
+    batch = spark.createDataFrame(full, MART_SCHEMA).where("Date = '2024-03-01'")
+    write, batches = store.write_months, iter(range(2))
+
+    def interrupted(rows, path):
+        write(rows, path)
+        if f"/{changes.REPLACEMENT}/" in path:  # the months are read and stored, not yet put in place
+            for number in batches:
+                store.append_batch(batch, target, "stream-a", number)
+                store.append_batch(batch, target, "stream-a", number)
+
+    monkeypatch.setattr(store, "write_months", interrupted)
+    monkeypatch.setattr(store.rewrite_months, "__defaults__", (interrupted,))
+    if job == "apply":
+        store.apply_range(spark, inputs, target, "2024-03-12", "2024-04-05")
+    else:
+        store.promote_staging(spark, staging, target, "2024-03-12", "2024-04-05")
+    assert next(batches, None) is None
+    store.append_batch(batch, target, "stream-a", 1)
+    assert rows_of(store.read_mart(spark, target)) == multiset([*full, *batch.collect(), *batch.collect()])
+    assert data_files(f"{target}/_pending") == [] and len(os.listdir(f"{target}/_applied")) <= 4
+
+
+def data_files(folder):
+    return [f for _, _, files in os.walk(folder) for f in files]
+
+
+def test_finished_changes_leave_no_files(spark, inputs, scratch):
+    target = f"{scratch}/mart"
+    store.build_mart(spark, inputs, target)
+    rows = jobs.conversion_mart_rows(spark, data_dir("sf0.001")).where("Date = '2024-03-01'")
+    for number in range(4):
+        store.append_batch(rows, target, "stream-a", number)
+        store.apply_range(spark, inputs, target, "2024-03-01", "2024-03-31")
+    assert data_files(f"{target}/_pending") == []
+    assert [f for f in os.listdir(f"{target}/_applied") if not f.startswith(".")] == ["stream-a-3"]
+    assert rows_of(store.read_mart(spark, target)) == rows_of(jobs.conversion_mart_rows(spark, data_dir("sf0.001")))
+
+
 @pytest.mark.parametrize("name", ["visits", "visits.parquet"])
 def test_streams_read_a_table_of_several_files(spark, scratch, name):
     source = data_dir("sf0.001")

@@ -103,7 +103,7 @@ def test_forecast_matches_least_squares(inputs):
     fc = {(r.sources, r.Region_name): r for r in conversion_forecast(mart).collect()}
     pdf = mart.select("sources", "Region_name", "Date", "GoalID", "VisitID").toPandas()
     pdf["month"] = pdf.Date.map(lambda d: d.year * 100 + d.month)
-    months = sorted(pdf.month.unique())[-12:]
+    months = sorted(pdf.month.unique())
     conv = pdf[(pdf.GoalID != 0) & pdf.month.isin(months)].groupby(["sources", "Region_name", "month"]).VisitID.nunique()
     assert set(fc) == set(map(tuple, pdf[["sources", "Region_name"]].drop_duplicates().to_numpy()))
     for key, r in fc.items():

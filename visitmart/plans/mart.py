@@ -43,11 +43,11 @@ def _not_null(column: str) -> Column:
     ).alias(column)
 
 
-def conform(rows: DataFrame) -> DataFrame:
-    """Select and cast the eight mart columns in their declared order,
-    failing at run time on any NULL."""
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMA.fields])
-    return typed.select(*[_not_null(f.name) for f in MART_SCHEMA.fields])
+def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Select and cast the eight mart columns in their declared order, and then
+    the columns to ``keep``, failing at run time on any NULL in the eight."""
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMA.fields], *keep)
+    return typed.select(*[_not_null(f.name) for f in MART_SCHEMA.fields], *keep)
 
 
 def visits_in_date_range(visits: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
@@ -65,14 +65,16 @@ def mart_rows(
     goals: DataFrame,
     rules: DataFrame | Sequence[ChannelRule],
     tracked: Iterable[int] = TRACKED_GOALS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The mart rows of ``visits`` as a lazy DataFrame (see module doc)."""
-    v = visits.select(*MART_INPUT_COLUMNS)
+    """The mart rows of ``visits`` as a lazy DataFrame (see module doc), with
+    the visit columns to ``keep`` beside them."""
+    v = visits.select(*MART_INPUT_COLUMNS, *keep)
     v = attach_region(v, hosts)
     v = label_channel(v, rules)
     v = explode_tracked_goals(v.drop("StartURL", *RULE_COLUMNS.values()), tracked)
     v = name_goal_rows(v, goals)
-    return conform(v)
+    return conform(v, keep)
 
 
 # Reference SQL (DuckDB) for the mart stages, written independently of the

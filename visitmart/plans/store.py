@@ -15,16 +15,16 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import month_key, month_of, month_range, parse_date
-from visitmart.plans.changes import change_mart, finish_changes
+from visitmart.plans.changes import add_to_mart, finish_changes, replace_in_mart
 from visitmart.plans.mart import MART_CTES_SQL, mart_rows, visits_in_date_range
-from visitmart.schemas import MART_COLUMNS, MONTH_COLUMN, STORED_MART_SCHEMA
+from visitmart.schemas import DELIVERY_COLUMN, MART_COLUMNS, MONTH_COLUMN, STORED_MART_SCHEMA
 from visitmart.operators.channels import as_rules
-from visitmart.operators.dimensions import reuse_size_checks
 from visitmart.sources.tables import Inputs
 
 _MONTH_DIR = re.compile(r"month=(\d{6})")
@@ -84,18 +84,17 @@ def with_month(rows: DataFrame) -> DataFrame:
 def monthly_layout(rows: DataFrame) -> DataFrame:
     """Mart rows with their month, grouped by month and sorted by Date within
     each task, ready for ``partitionBy(month)``."""
+    delivery = [DELIVERY_COLUMN] if DELIVERY_COLUMN in rows.columns else []
     return (
-        with_month(rows.select(*MART_COLUMNS))
+        with_month(rows.select(*MART_COLUMNS, *delivery))
         .hint("rebalance", MONTH_COLUMN)
         .sortWithinPartitions(MONTH_COLUMN, "Date")
     )
 
 
-def _write(rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-    writer = monthly_layout(rows).write.mode(mode).partitionBy(MONTH_COLUMN)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def write_months(rows: DataFrame, path: str) -> None:
+    """Store rows in the mart's layout at an unused path."""
+    monthly_layout(rows).write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def create_mart_table(spark: SparkSession, rows: DataFrame, target: str) -> str:
@@ -110,7 +109,7 @@ def create_mart_table(spark: SparkSession, rows: DataFrame, target: str) -> str:
         raise FileExistsError(f"mart table already exists: {target}")
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     try:
-        _write(rows, staging, "errorifexists")
+        write_months(rows, staging)
         _rename(spark, staging, target)
     finally:
         _remove_own(spark, staging)
@@ -167,37 +166,30 @@ def build_mart_range(
     return create_mart_table(spark, mart_rows(visits, inputs.hosts, inputs.goals, inputs.rules), target)
 
 
-def _month_dir(target: str, month: int) -> str:
-    return f"{target.rstrip('/')}/{MONTH_COLUMN}={month}"
-
-
-def _overwrite_months(spark: SparkSession, rows: DataFrame, target: str, months: list[int]) -> None:
-    """Replace the given months of ``target`` by ``rows`` (which hold only
-    rows of those months). Months with rows are replaced by a dynamic
-    partition overwrite; a month that existed and is left without rows is
-    overwritten with an empty result through a static partition, so it ends
-    empty."""
-    existed = [m for m in months if path_exists(spark, _month_dir(target, m))]
-    _write(rows, target, "overwrite", dynamic=True)
-    emptied = [m for m in existed if not _has_rows(rows, m)]
-    if not emptied:
-        return
-    view = f"visitmart_target_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_MART_SCHEMA.fields)
-    location = target.replace("\\", "\\\\").replace("'", "\\'")
-    # An external table over the target: dropping it later leaves the data.
-    spark.sql(f"CREATE TABLE {view} ({cols}) USING parquet PARTITIONED BY ({MONTH_COLUMN}) LOCATION '{location}'")
-    try:
-        spark.sql(f"ALTER TABLE {view} RECOVER PARTITIONS")
-        select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in STORED_MART_SCHEMA.fields[:-1])
-        for m in emptied:
-            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({MONTH_COLUMN} = {m}) SELECT {select} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {view}")
+def rewrite_months(
+    spark: SparkSession,
+    target: str,
+    months: Iterable[int] | Callable[[], Iterable[int]],
+    new_rows: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, str], None] = write_months,
+) -> None:
+    """Replace whole months of the mart by ``new_rows`` of what they hold now.
+
+    The new rows are stored in full before anything changes, other months are
+    not touched, and rows that are added meanwhile stay. Run one such job at a
+    time (see :mod:`visitmart.plans.changes`).
+    """
+    chosen: list[int] = []
+
+    def choose() -> list[int]:
+        chosen[:] = months() if callable(months) else months
+        return chosen
 
+    def store(path: str) -> None:
+        current = spark.read.schema(STORED_MART_SCHEMA).parquet(target).where(F.col(MONTH_COLUMN).isin(chosen))
+        write(new_rows(current), path)
 
-def _has_rows(rows: DataFrame, month: int) -> bool:
-    return bool(rows.where(F.col(MONTH_COLUMN) == month).limit(1).count())
+    replace_in_mart(spark, target, store, choose)
 
 
 def apply_range(
@@ -214,18 +206,21 @@ def apply_range(
     lo, hi = parse_date(start, "start"), parse_date(end, "end")
     if lo > hi:
         return target
-    finish_changes(spark, target)
-    months = month_range(lo, hi)
-    fresh = with_month(mart_rows(visits_in_date_range(inputs.visits, lo, hi), inputs.hosts, inputs.goals, inputs.rules))
-    kept = (
-        read_mart(spark, target, keep_month=True)
-        .where(F.col(MONTH_COLUMN).isin(months) & ~F.col("Date").between(F.lit(lo), F.lit(hi)))
-    )
-    rows = fresh.unionByName(kept)
-    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"), replaced_months=months)
+    fresh = mart_rows(visits_in_date_range(inputs.visits, lo, hi), inputs.hosts, inputs.goals, inputs.rules)
+    _replace_range(spark, target, lo, hi, fresh)
     return target
 
 
+def _replace_range(spark: SparkSession, target: str, lo: dt.date, hi: dt.date, fresh: DataFrame) -> None:
+    outside = ~F.col("Date").between(F.lit(lo), F.lit(hi))
+    rewrite_months(
+        spark,
+        target,
+        month_range(lo, hi),
+        lambda current: current.where(outside).unionByName(fresh, allowMissingColumns=True),
+    )
+
+
 def promote_staging(
     spark: SparkSession, staging: str, target: str, start: dt.date | str, end: dt.date | str
 ) -> str:
@@ -245,11 +240,7 @@ def promote_staging(
         raise ValueError(f"{staging} has rows dated outside {lo} to {hi}")
     if lo > hi:
         return target
-    finish_changes(spark, target)
-    months = month_range(lo, hi)
-    kept = read_mart(spark, target, keep_month=True).where(F.col(MONTH_COLUMN).isin(months) & ~in_range)
-    rows = staged.unionByName(kept.select(*MART_COLUMNS))
-    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"), replaced_months=months)
+    _replace_range(spark, target, lo, hi, staged)
     return target
 
 
@@ -292,15 +283,13 @@ def append_new_days(spark: SparkSession, inputs: Inputs, target: str) -> str:
     d0 = last_built_date(spark, target)
     visits = inputs.visits if d0 is None else inputs.visits.where(F.col("Date") > F.lit(d0))
     rows = mart_rows(visits, inputs.hosts, inputs.goals, inputs.rules)
-    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"))
+    add_to_mart(spark, target, lambda path: write_months(rows, path), "new-days")
     return target
 
 
-def append_batch(rows: DataFrame, target: str, name: str) -> None:
-    """Add mart rows to ``target`` once per ``name``, in the mart's own layout."""
-    spark = rows.sparkSession
-    finish_changes(spark, target)
-    change_mart(spark, target, lambda path: _write(rows, path, "errorifexists"), name=name)
+def append_batch(rows: DataFrame, target: str, stream: str, number: int) -> None:
+    """Add the mart rows of one batch of a stream to ``target``, once per number."""
+    add_to_mart(rows.sparkSession, target, lambda path: write_months(rows, path), stream, number)
 
 
 PROGRESS_DIR = "_backfill_progress"
@@ -324,32 +313,32 @@ def _record_finished(spark: SparkSession, target: str, month: int) -> None:
 
 
 def resume_monthly_backfill(
-    spark: SparkSession, inputs: Inputs, target: str, max_months: int | None = None
+    spark: SparkSession, inputs: Inputs, target: str, max_months: int | None = None, months_per_pass: int = 6
 ) -> str:
-    """Backfill the mart one month at a time, resumably.
-
-    Each month is written with a dynamic partition overwrite of that month,
-    then recorded by an empty marker file in a progress folder inside the
-    target (its name starts with ``_`` so readers of the mart ignore it). A restarted run
-    skips recorded months and rebuilds an unrecorded one from scratch, so a
-    month is never appended twice. ``max_months`` bounds the months done by
-    one run. The months are those between the first and last visit Date.
+    """Backfill the mart a few months at a time, resumably.
+
+    Each pass reads the visits of its months once, puts their rows in place, and
+    then records the months by empty marker files in a folder of the target whose
+    name starts with ``_``. A restarted run skips recorded months and rebuilds the
+    others from scratch, so no month is added twice. ``max_months`` bounds the
+    months done by one run. The months are those between the first and last visit
+    Date.
     """
     bounds = inputs.visits.agg(F.min("Date"), F.max("Date")).first()
     if bounds[0] is None:
         return target
     done = finished_months(spark, target)
-    todo = [m for m in month_range(bounds[0], bounds[1]) if m not in done]
-    if max_months is not None:
-        todo = todo[:max_months]
+    todo = [m for m in month_range(bounds[0], bounds[1]) if m not in done][:max_months]
     rules = as_rules(inputs.rules)
-    with reuse_size_checks():
-        for m in todo:
-            first = dt.date(m // 100, m % 100, 1)
-            last = dt.date(m // 100 + (m % 100 == 12), m % 100 % 12 + 1, 1) - dt.timedelta(days=1)
-            rows = mart_rows(visits_in_date_range(inputs.visits, first, last), inputs.hosts, inputs.goals, rules)
-            _overwrite_months(spark, with_month(rows), target, [m])
-            _record_finished(spark, target, m)
+    for start in range(0, len(todo), months_per_pass):
+        months = todo[start : start + months_per_pass]
+        first = dt.date(months[0] // 100, months[0] % 100, 1)
+        last = dt.date(months[-1] // 100 + (months[-1] % 100 == 12), months[-1] % 100 % 12 + 1, 1) - dt.timedelta(days=1)
+        visits = visits_in_date_range(inputs.visits, first, last).where(month_key("Date").isin(months))
+        rows = mart_rows(visits, inputs.hosts, inputs.goals, rules)
+        replace_in_mart(spark, target, lambda path, rows=rows: write_months(rows, path), lambda months=months: months)
+        for month in months:
+            _record_finished(spark, target, month)
     return target
 
 

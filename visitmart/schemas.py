@@ -77,11 +77,16 @@ MART_COLUMNS = [f.name for f in MART_SCHEMA.fields]
 # Partition column of the stored mart: year * 100 + month of Date.
 MONTH_COLUMN = "month"
 
+# When a record was delivered. Rows that a delivery brought into the mart keep it.
+DELIVERY_COLUMN = "DeliveredAt"
+
 STORED_MART_SCHEMA = T.StructType(
     [T.StructField(f.name, f.dataType, True) for f in MART_SCHEMA.fields]
-    + [T.StructField(MONTH_COLUMN, T.IntegerType(), True)]
+    + [T.StructField(DELIVERY_COLUMN, T.TimestampNTZType(), True), T.StructField(MONTH_COLUMN, T.IntegerType(), True)]
 )
 
+VISIT_FEED_SCHEMA = T.StructType([*VISITS_SCHEMA.fields, T.StructField(DELIVERY_COLUMN, T.TimestampNTZType())])
+
 # Conversion goals the mart tracks; every other goal id is dropped from a
 # visit's goal list before it is expanded into rows.
 TRACKED_GOALS = (61240537, 61240611, 248900155, 248901372)

@@ -63,7 +63,7 @@ def visits_to_mart(
     MartFiles(visits.sparkSession, target).make_dir(target)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, target, f"stream-{stream}-{batch_id}")
+        append_batch(batch, target, f"stream-{stream}", batch_id)
 
     rows = mart_rows(visits, hosts, goals, rules)
     return _start(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), available_now)
