@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from visitmart import jobs, streaming
-from visitmart.plans import approx, mart, quality, reports, stages, store, visits
+from visitmart.plans import approx, deliveries, lost_hosts, mart, quality, reports, rule_ideas, stages, store, summaries, visits
 from tests.conftest import data_dir, multiset
 
 PAIRS = {
@@ -59,6 +59,10 @@ PAIRS = {
     "read_mart_date_range": store.READ_MART_DATE_RANGE_SQL,
     "quarantine_unmatched_visits": store.QUARANTINE_UNMATCHED_VISITS_SQL,
     "stream_hourly_channel_visits": streaming.HOURLY_CHANNEL_VISITS_SQL,
+    "load_deliveries": deliveries.LOAD_DELIVERIES_SQL,
+    "monthly_mart_report": summaries.MONTHLY_REPORT_SQL,
+    "recover_lost_visits": lost_hosts.RECOVER_LOST_VISITS_SQL,
+    "suggest_channel_rules": rule_ideas.SUGGEST_CHANNEL_RULES_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
@@ -68,7 +72,7 @@ SCALES = ["sf0.01", "odd"]
 def tables(request):
     folder = data_dir(request.param)
     con = duckdb.connect()
-    for t in ("visits", "mrf_dict", "goals", "channel_rules"):
+    for t in ("visits", "visit_feed", "mrf_dict", "goals", "channel_rules"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     yield folder, con
     con.close()

@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitmart.operators.channels import as_rules
-from visitmart.plans import quality, reports, stages, store, visits
+from visitmart.plans import deliveries, lost_hosts, quality, reports, rule_ideas, stages, store, summaries, visitors, visits
 from visitmart.plans.mart import mart_rows
 from visitmart.session import scratch_path
-from visitmart.sources.tables import Inputs, load_inputs
+from visitmart.sources.tables import Inputs, load_feed, load_inputs
 
 
 def _mart(inputs: Inputs) -> DataFrame:
@@ -435,3 +436,41 @@ def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     from visitmart.plans.attribution import markov_attribution
 
     return markov_attribution(load_inputs(spark, folder))
+
+
+# ------------------------------------------------------------- deliveries, lost visits, visitors
+
+
+def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all deliveries of ``visit_feed`` into a new mart; the log of what was loaded."""
+    target = scratch_path(spark, "mart-deliveries")
+    deliveries.load_deliveries(spark, load_feed(spark, folder), target)
+    return deliveries.load_log(spark, target)
+
+
+def monthly_mart_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart, make the monthly report from the stored mart alone, and read it."""
+    base = scratch_path(spark, "monthly-report")
+    store.build_mart(spark, load_inputs(spark, folder), f"{base}/mart")
+    return spark.read.parquet(summaries.store_monthly_report(spark, f"{base}/mart", f"{base}/report"))
+
+
+def recover_lost_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions of visits that the mart loses only because of their URL's form."""
+    inputs = load_inputs(spark, folder)
+    return lost_hosts.recover_lost_visits(inputs.visits, inputs.hosts)
+
+
+def visitors_of_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visitors of all ranges of whole months in 2023 and 2024, from stored daily summaries."""
+    target = visitors.add_visitor_days(spark, load_inputs(spark, folder), scratch_path(spark, "visitors"))
+    firsts = spark.range(24).select(F.add_months(F.lit(dt.date(2023, 1, 1)), F.col("id").cast("int")).alias("first_day"))
+    lasts = firsts.select(F.last_day("first_day").alias("last_day"))
+    ranges = firsts.join(F.broadcast(lasts), F.col("first_day") < F.col("last_day"))
+    return visitors.visitors_of_ranges(spark.read.parquet(target), ranges)
+
+
+def suggest_channel_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel rules that would each move at least one in a hundred unlabelled visits."""
+    inputs = load_inputs(spark, folder)
+    return rule_ideas.suggest_channel_rules(inputs.visits, inputs.rules)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from visitmart.operators.channels import as_rules
 from visitmart.operators.regions import unmatched_visits
 from visitmart.plans.changes import MartFiles, add_to_mart, finish_changes
-from visitmart.plans.mart import mart_rows
+from visitmart.plans.mart import FEED_CTES_SQL, mart_rows
 from visitmart.plans.store import rewrite_months, write_months
 from visitmart.schemas import DELIVERY_COLUMN, MONTH_COLUMN, STORED_MART_SCHEMA
 from visitmart.sources.tables import Inputs
@@ -114,3 +114,13 @@ def withdraw_deliveries(spark: SparkSession, target: str, deliveries: Iterable[d
 
     rewrite_months(spark, target, months, lambda current: current.where(~withdrawn), write)
     return target
+
+
+# Reference SQL (DuckDB): the log after all of visit_feed is loaded.
+LOAD_DELIVERIES_SQL = (
+    FEED_CTES_SQL
+    + """, rows_of_record AS (SELECT record_no, count(*) AS n FROM mart_rows GROUP BY 1)
+SELECT DeliveredAt, count(*) AS records, count(*) FILTER (WHERE n IS NULL) AS unmatched,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS mart_rows, min(Date) AS first_date, max(Date) AS last_date
+FROM site_keys LEFT JOIN rows_of_record USING (record_no) GROUP BY 1"""
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.urls import url_host
 from visitmart.operators.regions import unmatched_visits
+from visitmart.plans.mart import MART_CTES_SQL
 
 
 def plain_host(host: Column | str) -> Column:
@@ -60,3 +61,19 @@ def misspelt_hosts(visits: DataFrame, hosts: DataFrame) -> DataFrame:
     near = forms.join(known.select("dictionary_host", F.explode(_shortened("dictionary_host")).alias("form")), "form")
     pairs = near.where(F.levenshtein("host", "dictionary_host") == 1)
     return pairs.select("host", "dictionary_host", "records").distinct()
+
+
+# Reference SQL (DuckDB).
+RECOVER_LOST_VISITS_SQL = (
+    MART_CTES_SQL
+    + r""", lost AS (
+  SELECT VisitID, Date, regexp_replace(lower(trim(regexp_extract(
+    CASE WHEN strpos(StartURL, '://') > 0 THEN substring(StartURL, strpos(StartURL, '://') + 3) ELSE StartURL END,
+    '^[^/?#:]*'), ' ')), '^www\.', '') AS host
+  FROM site_keys k WHERE StartURL IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mrf_dict h WHERE h.Host_type = k.site_key)
+), regions AS (
+  SELECT DISTINCT regexp_replace(lower(trim(Host_type, ' ')), '^www\.', '') AS host,
+         coalesce(Region_name, '') AS Region_name, coalesce(Mrf, '') AS Mrf FROM mrf_dict
+)
+SELECT VisitID, Date, host, Region_name, Mrf FROM lost JOIN regions USING (host) WHERE host <> ''"""
+)

@@ -158,3 +158,6 @@ CONVERSION_MART_SQL = (
 SELECT VisitID, Date, GoalID, sources, Region_name, Host_type, Mrf, Goal_name FROM mart_rows
 """
 )
+
+# The same stages over the records of visit_feed.
+FEED_CTES_SQL = MART_CTES_SQL.replace("FROM visits", "FROM visit_feed")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.dates import month_key
 from visitmart.plans.changes import MartFiles, empty_months
+from visitmart.plans.mart import MART_CTES_SQL
 from visitmart.plans.store import read_mart, stored_months
 from visitmart.schemas import MONTH_COLUMN
 from visitmart.session import scratch_path
@@ -120,3 +121,37 @@ def store_monthly_report(spark: SparkSession, mart: str, target: str) -> str:
     in the place of an earlier one."""
     monthly_report(read_mart(spark, mart)).write.mode("overwrite").parquet(target)
     return target
+
+
+# Reference SQL (DuckDB) of both tables, over the full mart.
+DAILY_SUMMARY_SQL = (
+    MART_CTES_SQL
+    + """
+SELECT Date, sources, Mrf, Region_name, count(DISTINCT VisitID) AS visits,
+       count(DISTINCT VisitID) FILTER (WHERE GoalID <> 0) AS converting_visits,
+       count(*) FILTER (WHERE GoalID <> 0) AS goal_rows
+FROM mart_rows GROUP BY ALL"""
+)
+
+MONTHLY_REPORT_SQL = (
+    MART_CTES_SQL
+    + """, m AS (SELECT CAST(year(Date) * 100 + month(Date) AS INTEGER) AS month, * FROM mart_rows), v AS (
+  SELECT month, 'sources' AS dimension, sources AS value, VisitID, GoalID FROM m
+  UNION ALL SELECT month, 'Mrf', Mrf, VisitID, GoalID FROM m
+  UNION ALL SELECT month, 'Region_name', Region_name, VisitID, GoalID FROM m
+  UNION ALL SELECT month, 'Host_type', Host_type, VisitID, GoalID FROM m
+  UNION ALL SELECT month, 'Goal_name', Goal_name, VisitID, GoalID FROM m
+  UNION ALL SELECT month, 'total', '', VisitID, GoalID FROM m
+), c AS (
+  SELECT month, dimension, value, count(DISTINCT VisitID) AS n,
+         count(DISTINCT VisitID) FILTER (WHERE GoalID <> 0) AS g
+  FROM v GROUP BY ALL
+), keys AS (SELECT month, dimension, value FROM c UNION SELECT month + 100, dimension, value FROM c)
+SELECT k.month, k.dimension, k.value, coalesce(a.n, 0) AS visits, coalesce(a.g, 0) AS converting_visits,
+       CASE WHEN k.month - 100 IN (SELECT month FROM m) THEN coalesce(b.n, 0) END AS year_ago_visits,
+       CASE WHEN k.month - 100 IN (SELECT month FROM m) THEN coalesce(b.g, 0) END AS year_ago_converting_visits
+FROM keys k
+LEFT JOIN c a ON a.month = k.month AND a.dimension = k.dimension AND a.value = k.value
+LEFT JOIN c b ON b.month = k.month - 100 AND b.dimension = k.dimension AND b.value = k.value
+WHERE k.month IN (SELECT month FROM m)"""
+)

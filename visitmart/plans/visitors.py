@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from visitmart.functions.dates import parse_date
 from visitmart.operators.channels import label_channel
 from visitmart.operators.regions import matched_visits
-from visitmart.plans.mart import visits_in_date_range
 from visitmart.sources.tables import Inputs
 
 ALL_CHANNELS = "(all)"
@@ -38,8 +37,10 @@ def add_visitor_days(
     """Add the summaries of the visits dated in ``[start, end]``, or of all visits,
     to the table ``target``. Adding a day again takes in its late visits."""
     visits = inputs.visits
-    if start is not None or end is not None:
-        visits = visits_in_date_range(visits, parse_date(start or "0001-01-01"), parse_date(end or "9999-12-31"))
+    if start is not None:
+        visits = visits.where(F.col("Date") >= F.lit(parse_date(start, "start")))
+    if end is not None:
+        visits = visits.where(F.col("Date") <= F.lit(parse_date(end, "end")))
     rows = daily_clients(Inputs(visits, inputs.hosts, inputs.goals, inputs.rules))
     rows.repartitionByRange("Date").write.mode("append").parquet(target)
     return target

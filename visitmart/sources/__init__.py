@@ -2,6 +2,7 @@
 
 from visitmart.sources.tables import (
     Inputs,
+    load_feed,
     load_inputs,
     read_goals,
     read_hosts,
@@ -12,6 +13,7 @@ from visitmart.sources.tables import (
 
 __all__ = [
     "Inputs",
+    "load_feed",
     "load_inputs",
     "read_goals",
     "read_hosts",

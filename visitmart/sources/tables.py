@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.schemas import CHANNEL_RULES_SCHEMA, GOALS_SCHEMA, HOSTS_SCHEMA, VISITS_SCHEMA
+from visitmart.schemas import CHANNEL_RULES_SCHEMA, GOALS_SCHEMA, HOSTS_SCHEMA, VISIT_FEED_SCHEMA, VISITS_SCHEMA
 
 VISITS = "visits"
+FEED = "visit_feed"
 HOSTS = "mrf_dict"
 GOALS = "goals"
 RULES = "channel_rules"
@@ -81,3 +82,11 @@ def load_inputs(spark: SparkSession, folder: str) -> Inputs:
         goals=read_goals(spark, table_path(folder, GOALS)),
         rules=read_rules(spark, table_path(folder, RULES)),
     )
+
+
+def load_feed(spark: SparkSession, folder: str) -> Inputs:
+    """As :func:`load_inputs`, with the visit records of ``visit_feed``, which
+    tell when they were delivered, in the place of ``visits``."""
+    feed = spark.read.schema(VISIT_FEED_SCHEMA).parquet(table_path(folder, FEED))
+    inputs = load_inputs(spark, folder)
+    return Inputs(feed, inputs.hosts, inputs.goals, inputs.rules)
