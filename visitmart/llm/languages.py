@@ -132,7 +132,7 @@ class LanguageModel:
 
     def label(self, texts: pa.Array) -> Iterator[dict]:
         """Language, score and spans of each text."""
-        for part in text_slices(texts, max(1 << 20, (32 << 20) // max(4, len(self.languages)))):
+        for part in text_slices(texts, max(1 << 20, (8 << 20) // max(4, len(self.languages)))):
             offsets, words = ascii_words(part)
             distinct, letters, known = self.word_scores(words.dictionary.to_pylist())
             codes = words.indices.to_numpy()
