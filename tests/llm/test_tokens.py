@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from visitmart.llm import bpe, token_counts, token_files
-from visitmart.llm.words import library_encoder
+from visitmart.llm.words import library_encoder, word_hashes
 
 
 def encoded(tokenizer_dir, name, texts):
@@ -83,3 +83,10 @@ def test_blocks_of_any_id_width(top):
     block = token_files.encode_block(np.array([5, 9]), np.array([1, 70_000]), ids)
     ((doc_ids, counts, found),) = token_files.decode_blocks(io.BytesIO(block))
     assert doc_ids.tolist() == [5, 9] and counts.tolist() == [1, 70_000] and (found == ids).all()
+
+
+def test_words_that_differ_by_length_and_one_byte_have_other_hashes():
+    short = [chr(c) for c in range(33, 127)]
+    words = [w + "\0" * n for w in short for n in range(7)]
+    _, hashes = word_hashes(pa.array([" ".join(words)]))
+    assert len(set(hashes.tolist())) == len({w.lower() for w in words})

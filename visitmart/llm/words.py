@@ -106,7 +106,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     eight = np.ndarray(len(used) + 1, dtype="<u8", buffer=padded, strides=(1,))
     masks = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
-    hashes = lengths.astype(np.uint64)
+    hashes = lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     for step in range(0, LONG_WORD, 8):
         left = np.flatnonzero(lengths > step)
         if not len(left):
