@@ -75,6 +75,35 @@ def test_items_are_found_inside_long_documents(spark, words, no_docs):
     assert contamination.find_items(no_docs, found.selectExpr("item_id", "'' text")).count() == 0
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    """The texts are made up for the test."""
+    docs = [(1, "What is the Capital of France, then?"), (2, "请问法国的首都是哪里？谢谢"), (3, "capital letters of France"), (4, "Paris")]
+    items = [(1, "capital of France"), (2, "法国的首都是哪里"), (3, "首都"), (4, "paris"), (5, "france"), (6, "capital of France!"), (None, "Paris")]
+    found = contamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 6), (2, 2), (2, 3), (4, 4), (4, None)}
+
+
+def test_found_items_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_SHINGLES", 100)
+    rng = random.Random(3)
+    items = [[rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(rng.randint(1, 25))] for _ in range(60)]
+    docs = []
+    for n in range(80):
+        held = [w if rng.random() > 0.03 else "other" for w in rng.choice(items)]
+        docs.append([rng.choice("abcdefgh") for _ in range(rng.randint(0, 30))] + held * (n % 4 > 0) + ["end"] * (n % 3))
+    want = set()
+    for i, item in enumerate(items):
+        run = min(len(item), 5) if len(item) > 1 else 5
+        parts = shingles(" ".join(item), run)
+        for d, doc in enumerate(docs):
+            share = len(parts & shingles(" ".join(doc), run)) / len(parts)
+            if share >= 0.8 - 1e-9:
+                want.add((d, i, round(share, 6)))
+    table = lambda rows, key: spark.createDataFrame([(n, " ".join(r)) for n, r in enumerate(rows)], f"{key} long, text string")
+    found = contamination.find_items(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert len(found) == len(want) > 30 and {(r.doc_id, r.item_id, round(r.containment, 6)) for r in found} == want
+
+
 def test_languages_switch_inside_a_text(spark):
     english, greek, french = "the house and the garden ", "το σπίτι και ο κήπος ", "la maison est dans le jardin "
     rows = [(t * n, lang) for t, lang in ((english, "en"), (greek, "el"), (french, "fr")) for n in range(3, 12)]
@@ -140,6 +169,22 @@ def test_class_names_do_not_hide_the_article(words):
     assert main_text(f"<body><div class='post'>{other}</div><div class='comments'>{story}</div>") == other
 
 
+def test_site_headers_are_left_out(words):
+    """All pages are made up for the test."""
+    story = " ".join(words(80, 3))
+    assert main_text(f"<body class='single-article'><header><p>Site</p></header><div><p>{story}</p></div>") == story
+    assert main_text(f"<body><article><header><h1>Title</h1></header><p>{story}</p></article>") == f"Title {story}"
+
+
+def test_pages_of_another_kind_keep_their_text(spark, words):
+    """Galleries outvote the one page with a story. All pages are made up for the test."""
+    teaser, story = " ".join(words(8, 5)), " ".join(words(80, 3))
+    gallery = f"<body><div class='teaser'><p>{teaser}</p></div>"
+    rows = [(n, f"http://h.example/{n}", gallery) for n in range(3)] + [(3, "http://h.example/3", f"{gallery}<div class='story'><p>{story}</p></div>")]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == found[1] == found[2] == teaser and story in found[3]
+
+
 def test_text_beside_the_longest_part_is_kept(words):
     """All pages are made up for the test."""
     story = " ".join(words(80, 3))

@@ -3,7 +3,8 @@
 Pages of one host share a template. Every page proposes the container that
 holds most of its own clean text; the proposals, as paths of tags and classes,
 are counted per host, and each page is then read from the host's winning path.
-A page that lacks the winning path is read from its own proposal.
+A page on which the winning path is missing, or holds less than half as much
+text as its own proposal, is of another kind and is read from its own proposal.
 """
 
 from __future__ import annotations
@@ -140,6 +141,13 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
             node = nodes[node].parent
         return node
 
+    def enclosing(tag: str) -> int:
+        """The innermost open element of this name, or 0."""
+        node = here
+        while node and nodes[node].tag != tag:
+            node = nodes[node].parent
+        return node
+
     for found in MARKUP.finditer(source):
         if found.start() > at:
             head = head and source[at : found.start()].isspace()
@@ -161,15 +169,13 @@ def parse(source: str) -> tuple[list[Container], list[tuple[str, int]]]:
                 missing = PROSE.get(block) or CELLS.get(block) or LOOSE
         known = tag in CONTAINERS or tag in SKIPPED_TAGS
         if found["end"] and known:
-            match = here
-            while match and nodes[match].tag != tag:
-                match = nodes[match].parent
+            match = enclosing(tag)
             if match:
                 here = close(here, nodes[match].parent)
         elif known and not found["attrs"].endswith("/"):
             words = name_words(found["attrs"])
             inside = nodes[here].path
-            header = tag == "header" and "article" not in inside
+            header = tag == "header" and not enclosing("article")
             skipped = nodes[here].skipped or header or tag in SKIPPED_TAGS
             classes = CLASS.search(found["attrs"])
             names = sorted(re.sub(r"\d+", "0", classes[1].strip("\"'").lower()).split()) if classes else []
@@ -208,11 +214,15 @@ def best_container(nodes: list[Container], share: float = 0.7) -> int:
 
 
 def text_at(source: str, path: str | None) -> str:
-    """Clean text of all containers at ``path``, or of the page's best one."""
+    """Clean text of all containers at ``path`` if they hold at least half as
+    much as the page's best one, and else of that one."""
     nodes, pieces = parse(source)
+    best = best_container(nodes)
     chosen = [i for i, n in enumerate(nodes) if n.path == path and not n.skipped and n.chars]
+    if 2 * sum(nodes[i].chars for i in chosen) < nodes[best].chars or not chosen:
+        chosen = [best]
     parts, done = [], 0
-    for node in chosen or [best_container(nodes)]:
+    for node in chosen:
         for text, owner in pieces[max(done, nodes[node].first) : nodes[node].last]:
             if not nodes[owner].skipped:
                 parts.append(text)
