@@ -4,7 +4,8 @@ import duckdb
 import pytest
 
 from visitmart import jobs, streaming
-from visitmart.plans import approx, deliveries, lost_hosts, mart, quality, reports, rule_ideas, stages, store, summaries, visits
+from visitmart.plans import approx, deliveries, lost_hosts, mart, month_close, quality, reports, rule_ideas, stages, store
+from visitmart.plans import summaries, text_export, visits
 from tests.conftest import data_dir, multiset
 
 PAIRS = {
@@ -60,6 +61,8 @@ PAIRS = {
     "quarantine_unmatched_visits": store.QUARANTINE_UNMATCHED_VISITS_SQL,
     "stream_hourly_channel_visits": streaming.HOURLY_CHANNEL_VISITS_SQL,
     "load_deliveries": deliveries.LOAD_DELIVERIES_SQL,
+    "close_report_months": month_close.CLOSED_MONTHS_SQL,
+    "export_mart_files": text_export.EXPORT_MART_SQL,
     "monthly_mart_report": summaries.MONTHLY_REPORT_SQL,
     "recover_lost_visits": lost_hosts.RECOVER_LOST_VISITS_SQL,
     "suggest_channel_rules": rule_ideas.SUGGEST_CHANNEL_RULES_SQL,

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.operators.channels import as_rules
-from visitmart.plans import deliveries, lost_hosts, quality, reports, rule_ideas, stages, store, summaries, visitors, visits
+from visitmart.plans import deliveries, lost_hosts, month_close, quality, reports, rule_ideas, stages, store, summaries
+from visitmart.plans import text_export, visitors, visits
 from visitmart.plans.mart import mart_rows
 from visitmart.session import scratch_path
 from visitmart.sources.tables import Inputs, load_feed, load_inputs
@@ -448,6 +449,21 @@ def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.load_log(spark, target)
 
 
+def close_report_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all deliveries, freeze the figures of closed months, and show them beside the current ones."""
+    base = scratch_path(spark, "month-close")
+    deliveries.load_deliveries(spark, load_feed(spark, folder), f"{base}/mart")
+    month_close.close_months(spark, f"{base}/mart", f"{base}/closed")
+    return month_close.closed_months_report(spark, f"{base}/mart", f"{base}/closed")
+
+
+def export_mart_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart, write it as text files by month, and read their lines."""
+    base = scratch_path(spark, "mart-text")
+    store.build_mart(spark, load_inputs(spark, folder), f"{base}/mart")
+    return text_export.read_export(spark, text_export.export_mart(spark, f"{base}/mart", f"{base}/text"))
+
+
 def monthly_mart_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart, make the monthly report from the stored mart alone, and read it."""
     base = scratch_path(spark, "monthly-report")
