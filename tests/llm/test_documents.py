@@ -233,3 +233,11 @@ def test_vector_links_equal_all_pairs(spark, scratch, block):
     want = [(i, int(near[i].sum()) - 1, low[i], low[i] == i) for i in range(63)] + [(i, 0, i, True) for i in range(63, 68)]
     assert sorted(map(tuple, vector_links.link_vectors(spark, df, scratch + "/v", block=block).collect())) == want
     assert vector_links.link_vectors(spark, df.limit(0), scratch + "/e").count() == 0
+
+
+def test_compared_blocks_are_not_shuffled(spark):
+    names = "block string, ids binary, copies binary, vectors binary, starts binary, radii binary"
+    plan = vector_links.compare_blocks(
+        spark.createDataFrame([], names), spark.createDataFrame([], "block_a string, block_b string"), 0.95
+    )._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "FlatMapGroups" not in plan

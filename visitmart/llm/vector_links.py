@@ -154,10 +154,14 @@ def top_nodes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, starts, np.maximum.reduceat(apart[order], starts)
 
 
+BLOCK_COLUMNS = ["block", "ids", "copies", "vectors", "starts", "radii"]
+
+
 class Block:
     """Vectors of one block in the order of their nodes."""
 
     def __init__(self, row: dict):
+        self.name = row["block"]
         self.ids = np.frombuffer(row["ids"], dtype=np.int64)
         self.copies = np.frombuffer(row["copies"], dtype=np.int64)
         self.vectors = np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(self.ids), -1)
@@ -174,14 +178,13 @@ class Block:
         return self.nodes[i]
 
 
-def compare(rows: list[dict], cosine: float) -> pa.RecordBatch:
+def compare(a: Block, b: Block, cosine: float) -> pa.RecordBatch:
     """Links inside one block, or between two: ``id``, ``n_links``, ``lowest``.
 
     Nodes of the first level are tested in single precision, with a margin that
     covers its rounding; whatever is left is computed in double precision.
     """
-    blocks = [Block(row) for row in rows]
-    a, b = blocks[0], blocks[-1]
+    blocks = [a] if a is b else [a, b]
     ids = np.concatenate([x.ids for x in blocks])
     links = Links(np.concatenate([x.copies for x in blocks]))
     shift = 0 if a is b else len(a.ids)
@@ -249,6 +252,32 @@ def in_cells(distinct: DataFrame, block: int) -> DataFrame:
     return distinct.mapInArrow(place, "id long, copies long, dim int, unit binary, cell long, apart double")
 
 
+def compare_blocks(stored: DataFrame, pairs: DataFrame, cosine: float) -> DataFrame:
+    """Links of all ``pairs`` (``block_a``, ``block_b``) of stored blocks, as :func:`compare` gives them.
+
+    Each task reads the blocks that it compares from storage. A shuffle would put
+    a copy of a block on disk for every pair it is in.
+    """
+    near = pairs.groupBy("block_a").agg(F.collect_list("block_b").alias("near"))
+    first = stored.join(near, F.col("block") == F.col("block_a")).select(F.struct(*BLOCK_COLUMNS).alias("a"), "near")
+    second = stored.select(F.struct(*BLOCK_COLUMNS).alias("b"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if a is None or a.name != row["a"]["block"]:
+                    a = Block(row["a"])
+                yield compare(a, a if row["b"]["block"] == a.name else Block(row["b"]), cosine)
+
+    return (
+        first.join(second.hint("shuffle_replicate_nl"), F.array_contains("near", F.col("b.block")))
+        .select("a", "b")
+        .mapInArrow(run, "id long, n_links long, lowest long")
+    )
+
+
 def link_vectors(spark: SparkSession, vectors: DataFrame, folder: str, cosine: float = 0.95, block: int = BLOCK) -> DataFrame:
     """Link all vectors whose cosine similarity is at least ``cosine``.
 
@@ -309,19 +338,7 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, folder: str, cosine: f
         )
 
     pairs = pairs.where(distance("centre_a", "centre_b") <= F.col("radius_a") + F.col("radius_b") + reach)
-    sent = pairs.select(
-        F.concat_ws(" ", "block_a", "block_b").alias("pair"),
-        F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block"),
-    )
-
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([compare(table.to_pylist(), cosine)])
-
-    found = (
-        sent.join(stored, "block")
-        .groupBy("pair")
-        .applyInArrow(run, "id long, n_links long, lowest long")
-    )
+    found = compare_blocks(stored, pairs, cosine)
     found.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     components = connected_components(spark, links.select("id", "lowest"), f"{folder}/components")
