@@ -18,7 +18,7 @@ from visitmart.operators.channels import as_rules
 from visitmart.operators.regions import unmatched_visits
 from visitmart.plans.changes import MartFiles, add_to_mart, finish_changes
 from visitmart.plans.mart import FEED_CTES_SQL, mart_rows
-from visitmart.plans.store import rewrite_months, write_months
+from visitmart.plans.store import in_one_file, rewrite_months, write_months
 from visitmart.schemas import DELIVERY_COLUMN, MONTH_COLUMN, STORED_MART_SCHEMA
 from visitmart.sources.tables import Inputs
 
@@ -80,7 +80,7 @@ def load_deliveries(spark: SparkSession, feed: Inputs, target: str) -> str:
             "last_date",
             F.lit(entry).cast("bigint").alias("entry"),
         )
-        log.coalesce(1).write.parquet(f"{path}/{LOG}")
+        in_one_file(log).write.parquet(f"{path}/{LOG}")
 
     add_to_mart(spark, target, write, "deliveries")
     return target
@@ -110,7 +110,7 @@ def withdraw_deliveries(spark: SparkSession, target: str, deliveries: Iterable[d
     def write(rows: DataFrame, path: str) -> None:
         write_months(rows, path)
         log = spark.createDataFrame([(d, None, None, None, None, None, entry) for d in gone], ENTRY)
-        log.coalesce(1).write.parquet(f"{path}/{LOG}")
+        in_one_file(log).write.parquet(f"{path}/{LOG}")
 
     rewrite_months(spark, target, months, lambda current: current.where(~withdrawn), write)
     return target

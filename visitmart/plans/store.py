@@ -97,6 +97,13 @@ def write_months(rows: DataFrame, path: str) -> None:
     monthly_layout(rows).write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path)
 
 
+def in_one_file(rows: DataFrame) -> DataFrame:
+    """A small result, to be written as one file. Its groups are still counted by
+    many tasks: ``coalesce(1)`` would make one task run all partitions before it,
+    and hold the memory of each."""
+    return rows.repartition(1)
+
+
 def create_mart_table(spark: SparkSession, rows: DataFrame, target: str) -> str:
     """Store ``rows`` as a new mart table at ``target``.
 
