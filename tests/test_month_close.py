@@ -80,3 +80,12 @@ def test_an_empty_mart_has_an_empty_export(spark, scratch):
     store.create_mart_table(spark, spark.createDataFrame([], MART_SCHEMA), f"{scratch}/mart")
     text_export.export_mart(spark, f"{scratch}/mart", f"{scratch}/text")
     assert text_export.read_export(spark, f"{scratch}/text").count() == 0
+
+
+def test_figures_of_a_close_are_counted_by_many_tasks(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(month_close, "in_one_file", lambda rows: written.append(rows) or store.in_one_file(rows))
+    feed = load_feed(spark, data_dir("sf0.001"))
+    deliveries.load_deliveries(spark, feed, f"{scratch}/mart")
+    month_close.close_months(spark, f"{scratch}/mart", f"{scratch}/closed")
+    assert len(written) == 1

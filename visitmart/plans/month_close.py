@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from visitmart.plans.changes import MartFiles, finish_changes
 from visitmart.plans.deliveries import load_log
 from visitmart.plans.mart import FEED_CTES_SQL
-from visitmart.plans.store import stored_months
+from visitmart.plans.store import in_one_file, stored_months
 from visitmart.schemas import DELIVERY_COLUMN, MONTH_COLUMN, STORED_MART_SCHEMA
 
 GRACE_DAYS = 3
@@ -63,7 +63,8 @@ def close_months(spark: SparkSession, mart: str, target: str, grace_days: int =
         closing = F.date_add(F.add_months(F.trunc("Date", "month"), 1), grace_days).cast("timestamp_ntz")
         in_time = rows.where(F.col(DELIVERY_COLUMN).isNull() | (F.col(DELIVERY_COLUMN) <= closing))
         figures = _figures(in_time, "closed_visits", "closed_converting_visits")
-        figures.union(spark.createDataFrame([(m, None, 0, 0) for m in due], CLOSED)).coalesce(1).write.mode("append").parquet(target)
+        marks = spark.createDataFrame([(m, None, 0, 0) for m in due], CLOSED)
+        in_one_file(figures.union(marks)).write.mode("append").parquet(target)
     return due
 
 
