@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from visitmart.plans import store
 from visitmart.plans.mart import mart_rows
+from visitmart.schemas import MART_COLUMNS, STORED_MART_SCHEMA
 from visitmart.sources.tables import Inputs, load_inputs
 from tests.conftest import data_dir, multiset
 
@@ -159,3 +160,26 @@ def test_staging_vs_mart_diff(spark, inputs, scratch):
     assert lost > 0
     assert (diff[202402].only_in_mart, diff[202402].only_in_staging) == (lost, 0)
     assert diff[202403].only_in_mart == 0
+
+
+def test_one_file_is_not_computed_by_one_task(spark):
+    groups = spark.range(100).groupBy("id").count()
+    plan = store.in_one_file(groups)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" in plan and "Coalesce" not in plan
+
+
+def test_date_order_is_checked_without_sorting_rows(spark, scratch):
+    """Falls of Date inside and between the batches that are read count once."""
+    days = [3, 1, 2, 2, 1, 5, 6, 4, 4, 7, 1]
+    rows = [(i, dt.date(2024, 1, d), 0, *"abcde", 202401) for i, d in enumerate(days)]
+    columns = [*MART_COLUMNS, "month"]
+    typed = [F.col(c).cast(STORED_MART_SCHEMA[c].dataType).alias(c) for c in columns]
+    spark.createDataFrame(rows, columns).select(typed).coalesce(1).write.partitionBy("month").parquet(f"{scratch}/m")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        counts = store.partition_counts(spark, f"{scratch}/m")
+        assert [tuple(r) for r in counts.collect()] == [(202401, 11, 11, 11, 4, 0)]
+        assert "MapInArrow" in counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)

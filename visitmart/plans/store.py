@@ -15,9 +15,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import month_key, month_of, month_range, parse_date
@@ -352,6 +354,32 @@ def resume_monthly_backfill(
 # ---------------------------------------------------------------- checks
 
 
+def _date_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring rows of one file: the rows and Dates at both ends, and
+    the pairs inside whose Date decreases."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        file, row = batch.column("file").to_numpy(), batch.column("row").to_numpy()
+        date = batch.column("Date").cast(pa.int32())
+        known, day = date.is_valid().to_numpy(zero_copy_only=False), date.fill_null(0).to_numpy()
+        joined = (file[1:] == file[:-1]) & (row[1:] == row[:-1] + 1)
+        falls = np.append(False, joined & known[1:] & known[:-1] & (day[1:] < day[:-1]))
+        first = np.append(0, np.flatnonzero(~joined) + 1)
+        last = np.append(first[1:], batch.num_rows) - 1
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("month").take(pa.array(first)),
+                batch.column("file").take(pa.array(first)),
+                batch.column("row").take(pa.array(first)),
+                batch.column("Date").take(pa.array(first)),
+                batch.column("Date").take(pa.array(last)),
+                pa.array(np.add.reduceat(falls.astype(np.int64), first)),
+            ],
+            names=["month", "file", "row", "first_date", "last_date", "falls"],
+        )
+
+
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:
     """Verify a stored mart month by month.
 
@@ -360,29 +388,30 @@ def partition_counts(spark: SparkSession, path: str) -> DataFrame:
     file, in stored order, whose Date decreases (0 for a well-formed mart);
     and ``null_cells``, NULLs over the eight columns (0 as well).
 
-    Stored order is the Parquet row index within each file. Adjacent pairs
-    are found with a window partitioned by file, so each file (bounded by the
-    writer's target file size) is checked by one task, and the
-    per-month totals are combined by a small aggregation.
+    Stored order is the Parquet row index within each file. Rows are compared
+    as they are read, in that order, so no row is shuffled or sorted for it;
+    only the ends of the runs that each task read are compared afterwards.
     """
-    from pyspark.sql import Window
-
     df = spark.read.schema(STORED_MART_SCHEMA).parquet(path)
     nulls = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in MART_COLUMNS)
-    in_file = Window.partitionBy(F.col("_metadata.file_path")).orderBy(F.col("_metadata.row_index"))
-    per_row = df.select(
-        F.col(MONTH_COLUMN),
-        F.col("VisitID"),
-        F.col("GoalID"),
-        nulls.alias("_nulls"),
-        F.when(F.col("Date") < F.lag("Date").over(in_file), 1).otherwise(0).alias("_unsorted"),
-    )
-    return per_row.groupBy(F.col(MONTH_COLUMN).alias("month")).agg(
+    counts = df.groupBy(F.col(MONTH_COLUMN).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("VisitID").alias("visits"),
         F.sum(F.when(F.col("GoalID") == 0, 1).otherwise(0)).cast("bigint").alias("zero_goal_rows"),
-        F.sum("_unsorted").cast("bigint").alias("unsorted"),
-        F.sum("_nulls").cast("bigint").alias("null_cells"),
+        F.sum(nulls).cast("bigint").alias("null_cells"),
+    )
+    stored = df.select(
+        F.col(MONTH_COLUMN).alias("month"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+        "Date",
+    )
+    runs = stored.mapInArrow(_date_runs, "month int, file long, row long, first_date date, last_date date, falls long")
+    before = F.lag("last_date").over(Window.partitionBy("file").orderBy("row"))
+    falls = F.col("falls") + F.when(F.col("first_date") < before, 1).otherwise(0)
+    order = runs.select(F.col("month").alias("of_month"), falls.alias("falls")).groupBy("of_month").agg(F.sum("falls").alias("unsorted"))
+    return counts.join(order, F.col("month").eqNullSafe(F.col("of_month"))).select(
+        "month", "rows", "visits", "zero_goal_rows", "unsorted", "null_cells"
     )
 
 
