@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, multiset
 from visitmart.plans import changes, deliveries, lost_hosts, rule_ideas, store, summaries, upkeep, visitors
 from visitmart.plans.mart import mart_rows
-from visitmart.schemas import VISITS_SCHEMA
+from visitmart.schemas import STORED_MART_SCHEMA, VISITS_SCHEMA
 from visitmart.sources.export import ingest_export, parse_export
 from visitmart.sources.tables import Inputs, load_feed, load_inputs
 
@@ -247,3 +247,9 @@ def test_range_estimates_are_close_and_days_can_be_added_twice(spark, inputs, sc
     for (first, last), clients in found.items():
         exact = many.where(F.col("Date").between(first, last)).select("ClientID").distinct().count()
         assert abs(clients - exact) <= 0.05 * exact
+
+
+def test_report_shuffles_rows_before_it_multiplies_them(spark):
+    mart = spark.createDataFrame([], STORED_MART_SCHEMA)
+    plan = summaries.monthly_report(mart)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")

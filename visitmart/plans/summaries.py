@@ -81,6 +81,9 @@ def refresh_summary(spark: SparkSession, mart: str, summary: str) -> list[int]:
     return written
 
 
+REPORT_ROWS = 200_000
+"""Mart rows that one task of the monthly report counts. Stored rows are packed so
+tightly that the bytes of a task say little about its work."""
 REPORT_DIMENSIONS = ["sources", "Mrf", "Region_name", "Host_type", "Goal_name"]
 
 
@@ -91,10 +94,15 @@ def monthly_report(mart: DataFrame) -> DataFrame:
     A visit counts once under each value it has. A value has a row in the months
     that have it, and in those of the mart a year later. ``year_ago_`` counts are
     NULL if the mart has no row in that month, and else 0 for values without rows.
+
+    All rows of a visit go to one task before they are multiplied by dimension, so
+    each is shuffled once.
     """
     values = [F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in REPORT_DIMENSIONS]
     values.append(F.struct(F.lit("total").alias("dimension"), F.lit("").alias("value")))
-    rows = mart.select(month_key("Date").alias("month"), "VisitID", (F.col("GoalID") != 0).alias("goal"), F.inline(F.array(*values)))
+    rows = mart.select(month_key("Date").alias("month"), "VisitID", (F.col("GoalID") != 0).alias("goal"), *REPORT_DIMENSIONS)
+    rows = rows.repartition(-(-mart.count() // REPORT_ROWS) or 1, "VisitID")
+    rows = rows.select("month", "VisitID", "goal", F.inline(F.array(*values)))
     keys = ["month", "dimension", "value"]
     visits = rows.groupBy(*keys, "VisitID").agg(F.max("goal").alias("goal"))
     counts = visits.groupBy(*keys).agg(F.count("*").alias("visits"), F.count_if("goal").alias("converting_visits"))
