@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from visitmart.plans.mart import mart_rows
 from visitmart.schemas import MART_COLUMNS, STORED_MART_SCHEMA, VISITS_SCHEMA
 from visitmart.sources.tables import load_inputs, stream_visits
 from visitmart.streaming import daily_counts_watermarked, dedupe_visits, hourly_channel_visits, visits_to_mart
+from visitmart.streaming.jobs import _first_arrivals
 from tests.conftest import data_dir, multiset
 
 PARTS = 4
@@ -145,3 +147,25 @@ def test_watermarked_days_equal_exact_counts_in_one_batch(spark, scratch):
         if dt.datetime.combine(r.day + dt.timedelta(days=1), dt.time()) <= watermark
     }
     assert got == want
+
+
+def test_many_visit_ids_share_one_call():
+    """Made-up records: of two ids in one group, each first arrival passes once."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def chunk(*rows):
+        found = pd.DataFrame(rows, columns=["_id", "_file", "_row", "PageViews"])
+        return found.reindex(columns=[*VISITS_SCHEMA.names, "_id", "_file", "_row"])
+
+    def passed(state, *chunks):
+        return [v for out in _first_arrivals((0,), iter(chunks), state) for v in out["PageViews"]]
+
+    state = State()
+    assert passed(state, chunk(("1", "b", 0, 10), ("2", "a", 5, 20)), chunk(("1", "a", 9, 11), ("2", "a", 6, 21))) == [20, 11]
+    assert passed(state, chunk(("2", "c", 0, 22), ("3", "c", 1, 30))) == [30]
+    assert passed(state, chunk(("3", "d", 0, 31))) == []

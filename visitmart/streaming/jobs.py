@@ -98,28 +98,28 @@ def hourly_channel_visits(
     return _start(writer, available_now)
 
 
-DEDUPE_STATE_SCHEMA = "seen BOOLEAN"
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arrived record of a visit id the first time it is
-    seen, nothing afterwards. The copies are scanned chunk by chunk, keeping
-    only the earliest row, so memory stays constant however many copies a
-    visit id has."""
-    if state.exists:
-        return
-    best = None
+DEDUPE_STATE_SCHEMA = "seen STRING"
+DEDUPE_GROUPS = 4096
+"""Groups of visit ids that share one state. Python is called once for each of
+them in a micro-batch, not for each id. Running streams keep the number."""
+
+
+def _first_arrivals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest-arrived record of each visit id that is seen for the
+    first time. The records are scanned chunk by chunk, keeping one row per new
+    id, so memory does not grow with the copies of an id."""
+    seen = set(state.get[0].split("\n")) if state.exists else set()
+    firsts = None
     for chunk in batches:
+        chunk = chunk[~chunk["_id"].isin(seen)]
         if chunk.empty:
             continue
-        if len(chunk) > 1:
-            chunk = chunk.sort_values(["_file", "_row"], kind="stable").head(1)
-        if best is None or (chunk["_file"].iat[0], chunk["_row"].iat[0]) < (best["_file"].iat[0], best["_row"].iat[0]):
-            best = chunk.copy()
-    if best is None:
+        firsts = chunk if firsts is None else pd.concat([firsts, chunk])
+        firsts = firsts.sort_values(["_file", "_row"], kind="stable").drop_duplicates("_id")
+    if firsts is None:
         return
-    state.update((True,))
-    yield best[VISIT_COLUMNS]
+    state.update(("\n".join([*seen, *firsts["_id"]]),))
+    yield firsts[VISIT_COLUMNS]
 
 
 def dedupe_visits(visits: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -130,16 +130,20 @@ def dedupe_visits(visits: DataFrame, target: str, checkpoint: str, available_now
     modification time); within one micro-batch the copy from the first file
     path and row wins.
 
-    Seen ids are operator state keyed by VisitID, so copies in later
+    Seen ids are operator state, kept by groups of ids, so copies in later
     micro-batches or after a restart are dropped. Within one micro-batch the
     copies of an id meet in one group and the earliest by (file, row index)
     wins, which keeps the choice exact when copies differ.
     """
     ordered = visits.select(
-        *VISIT_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        *VISIT_COLUMNS,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+        F.coalesce(F.col("VisitID").cast("string"), F.lit("")).alias("_id"),
+        F.pmod(F.xxhash64("VisitID"), F.lit(DEDUPE_GROUPS)).alias("_group"),
     )
-    firsts = ordered.groupBy("VisitID").applyInPandasWithState(
-        _first_arrival,
+    firsts = ordered.groupBy("_group").applyInPandasWithState(
+        _first_arrivals,
         outputStructType=VISITS_SCHEMA,
         stateStructType=DEDUPE_STATE_SCHEMA,
         outputMode="append",
