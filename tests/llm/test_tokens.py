@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -40,6 +41,18 @@ def test_long_pieces_equal_the_library(tokenizer_dir):
     assert ids.tolist() == sum(want, []) and counts.tolist() == [len(i) for i in want]
 
 
+def test_encoding_takes_little_memory_beside_the_vocabulary(tokenizer_dir):
+    texts = pa.array([" ".join(f"word{i % 97}" for i in range(25_000))] * 64)
+    encode = bpe._encoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json")).encode
+    sizes = [len(ids) for ids, _ in encode(texts[:1])]
+    tracemalloc.start()
+    total = sum(len(ids) for ids, _ in encode(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 64 * sizes[0]
+    assert peak < 25 << 20
+
+
 def test_words_next_to_punctuation_equal_the_library(tokenizer_dir):
     strings = ["One.two,\nTHREE., a.) b,c 'S. x.'s", "é.e\u0301, Σ.a,Σ", "a.<|endoftext|>,b 1.2,3", ""]
     _, want = encoded(tokenizer_dir, "word_bpe_49k.json", strings)

@@ -231,7 +231,8 @@ class PrefixEncoder:
 @lru_cache
 def _encoder(path: str) -> WordwiseEncoder:
     model = PrefixEncoder(path)
-    return WordwiseEncoder(model.encode_words, model.spaces)
+    # The automaton takes much of a worker's memory, so less text is handled at a time.
+    return WordwiseEncoder(model.encode_words, model.spaces, slice_bytes=2 << 20)
 
 
 @lru_cache
@@ -245,11 +246,11 @@ def encoder(path: str) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        packed: list[bytes] = []
+        packed = [pa.array([], pa.binary())]
         for ids, offsets in _encoder(path).encode(texts):
-            data, ends = ids.astype("<u4").tobytes(), (offsets * 4).tolist()
-            packed += [data[a:b] for a, b in zip(ends, ends[1:])]
-        return pa.array(packed, pa.binary())
+            buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
+            packed.append(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers))
+        return pa.concat_arrays(packed)
 
     return encode
 

@@ -167,6 +167,7 @@ class WordwiseEncoder:
     Words met lately are remembered, which changes the time and not the result.
     When ``limit`` of them have gathered, only those that were met again since
     the last time are sure to stay, so frequent words are not encoded twice.
+    ``slice_bytes`` of text are handled at a time, which bounds the memory.
     """
 
     def __init__(
@@ -174,10 +175,12 @@ class WordwiseEncoder:
         encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         spaces: str | None,
         limit: int = 150_000,
+        slice_bytes: int = SLICE_BYTES,
     ):
         self.encode_words = encode_words
         self.spaces = spaces
         self.limit = limit
+        self.slice_bytes = slice_bytes
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -225,7 +228,7 @@ class WordwiseEncoder:
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""
         found = [np.zeros(0, dtype=np.int64)]
-        for part in text_slices(texts):
+        for part in text_slices(texts, self.slice_bytes):
             codes, offsets, packed = self._table(part)
             found.append(sums(np.fromiter(map(len, packed), np.int64, len(packed))[codes] // 4, offsets))
         release_memory()
@@ -233,7 +236,7 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(token ids, offsets of each text's ids), slice by slice."""
-        for part in text_slices(texts):
+        for part in text_slices(texts, self.slice_bytes):
             codes, offsets, packed = self._table(part)
             lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
             starts = np.concatenate([[0], np.cumsum(lengths)])
