@@ -139,6 +139,21 @@ def test_merging_keeps_rows_and_leaves_ordered_months_alone(spark, inputs, scrat
     assert rows_of(upkeep.compact_mart(spark, target)) == first
 
 
+def test_months_to_merge_are_not_read_for_their_order(spark, inputs, scratch, monkeypatch):
+    target, checked = f"{scratch}/mart", []
+    store.create_mart_table(spark, mart_of(inputs, inputs.visits.where("Date < '2023-03-01'")), target)
+    again = mart_of(inputs, inputs.visits.where("Date = '2023-01-05'"))
+    store.monthly_layout(again).write.mode("append").partitionBy("month").parquet(target)
+
+    def counts(spark, path, months=None):
+        checked.append(months and set(months))
+        return store.partition_counts(spark, path, months)
+
+    monkeypatch.setattr(upkeep, "partition_counts", counts)
+    upkeep.compact_mart(spark, target)
+    assert checked == [{202302}, None]
+
+
 def test_large_months_get_several_files(spark, inputs, scratch):
     target = f"{scratch}/mart"
     store.create_mart_table(spark, mart_of(inputs, inputs.visits.where("Date < '2023-02-01'")), target)

@@ -380,8 +380,8 @@ def _date_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def partition_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Verify a stored mart month by month.
+def partition_counts(spark: SparkSession, path: str, months: Iterable[int] | None = None) -> DataFrame:
+    """Verify a stored mart, or some of its months, month by month.
 
     One row per stored month: ``rows``; distinct ``visits``;
     ``zero_goal_rows`` (GoalID 0); ``unsorted``, the adjacent row pairs of a
@@ -393,6 +393,8 @@ def partition_counts(spark: SparkSession, path: str) -> DataFrame:
     only the ends of the runs that each task read are compared afterwards.
     """
     df = spark.read.schema(STORED_MART_SCHEMA).parquet(path)
+    if months is not None:
+        df = df.where(F.col(MONTH_COLUMN).isin(list(months)))
     nulls = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in MART_COLUMNS)
     counts = df.groupBy(F.col(MONTH_COLUMN).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),

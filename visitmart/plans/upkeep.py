@@ -135,7 +135,11 @@ def compact_mart(spark: SparkSession, target: str, file_bytes: int = 128 << 20)
         if count != {r[0]: r[1] for r in stored.collect()}:
             raise RuntimeError(f"the merged files of {target} do not hold the rows of the old ones")
 
-    todo = scattered() | {r["month"] for r in partition_counts(spark, target).where("unsorted > 0").collect()}
+    todo = scattered()
+    others = set(stored_months(spark, target)) - todo
+    if others:  # the months to merge are sorted anyway, so only these are read for their order
+        unsorted = partition_counts(spark, target, others).where("unsorted > 0").select("month")
+        todo |= {r["month"] for r in unsorted.collect()}
     while todo:  # merged rows take less room, so a month may need fewer files than its old size told
         rewrite_months(spark, target, sorted(todo), lambda rows: rows, write)
         todo = scattered()
