@@ -53,6 +53,23 @@ def test_encoding_takes_little_memory_beside_the_vocabulary(tokenizer_dir):
     assert peak < 25 << 20
 
 
+def test_encoded_documents_leave_the_worker_before_their_batch_ends(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    texts = pa.array([" ".join(f"word{i % 97}" for i in range(25_000)), None, ""] * 192)
+    encode = bpe.stepwise_encoder(path).func
+    one = next(encode(iter([texts[:1]])))[0].as_py()
+    tracemalloc.start()
+    rows = sum(len(part) for part in encode(iter([texts, texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 2 * len(texts)
+    assert peak < 25 << 20 < 192 * len(one)
+
+    docs = spark.createDataFrame(enumerate(texts[:7].to_pylist()), "doc_id long, text string")
+    found = dict(bpe.encode_documents(docs, path).collect())
+    assert found == {i: one if i % 3 == 0 else b"" for i in range(7)}
+
+
 def test_words_next_to_punctuation_equal_the_library(tokenizer_dir):
     strings = ["One.two,\nTHREE., a.) b,c 'S. x.'s", "é.e\u0301, Σ.a,Σ", "a.<|endoftext|>,b 1.2,3", ""]
     _, want = encoded(tokenizer_dir, "word_bpe_49k.json", strings)

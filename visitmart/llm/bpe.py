@@ -11,7 +11,7 @@ would give, in time linear in the length of the piece.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -240,17 +240,33 @@ def _token_bytes(path: str) -> dict[int, bytes]:
     return read_vocabulary(path)[1]
 
 
+def _packed_ids(path: str, texts: pa.Array) -> Iterator[pa.Array]:
+    """Packed ids of all texts, a slice of them at a time."""
+    for ids, offsets in _encoder(path).encode(texts):
+        buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
+        yield pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def encoder(path: str) -> Callable[[Column | str], Column]:
     """Column function from text to token ids, packed as unsigned 32-bit
     little-endian integers. NULL and empty texts have no ids."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [pa.array([], pa.binary())]
-        for ids, offsets in _encoder(path).encode(texts):
-            buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
-            packed.append(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers))
-        return pa.concat_arrays(packed)
+        return pa.concat_arrays([pa.array([], pa.binary()), *_packed_ids(path, texts)])
+
+    return encode
+
+
+def stepwise_encoder(path: str) -> Callable[[Column | str], Column]:
+    """As ``encoder``, but ids leave the task's worker as soon as a part of the
+    texts is encoded. It takes less memory, and a worker of its own if another
+    Python function is applied to the ids in the same step."""
+
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _packed_ids(path, texts)
 
     return encode
 
@@ -270,7 +286,7 @@ def decoder(path: str) -> Callable[[Column | str], Column]:
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every document."""
-    return docs.select("doc_id", encoder(tokenizer_file)("text").alias("token_ids"))
+    return docs.select("doc_id", stepwise_encoder(tokenizer_file)("text").alias("token_ids"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -286,7 +302,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     or empty text has no tokens and decodes to the empty text. Other columns
     of ``docs`` are not read. There is no shuffle.
     """
-    encoded = encode_documents(docs, tokenizer_file)
+    encoded = docs.select("doc_id", encoder(tokenizer_file)("text").alias("token_ids"))
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
