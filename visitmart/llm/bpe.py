@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.llm.words import WordwiseEncoder, space_rule, sums
+from visitmart.llm.words import WordwiseEncoder, release_memory, space_rule, sums
 
 PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -231,6 +231,7 @@ class PrefixEncoder:
 @lru_cache
 def _encoder(path: str) -> WordwiseEncoder:
     model = PrefixEncoder(path)
+    release_memory()  # of the vocabulary file, and what earlier work of this worker left
     # The automaton takes much of a worker's memory, so less text is handled at a time.
     return WordwiseEncoder(model.encode_words, model.spaces, slice_bytes=2 << 20)
 
